@@ -23,8 +23,10 @@ POSITIVE_BATCH_ODDS = 3  # a batch is positive unless its draw is 0 modulo 3: pr
 
 def with_epochs(df: DataFrame, epochs: int, first_epoch: int = 0) -> DataFrame:
     """Repeat each row once per epoch ``first_epoch .. first_epoch+epochs-1``."""
-    seq = F.sequence(F.lit(first_epoch), F.lit(first_epoch + epochs - 1))
-    return df.withColumn("epoch", F.explode(seq).cast("int"))
+    if epochs < 1:
+        raise ValueError("epochs must be at least 1")
+    seq = F.sequence(F.lit(int(first_epoch)), F.lit(int(first_epoch + epochs - 1)))
+    return df.withColumn("epoch", F.explode(seq))
 
 
 def positive_pairs(baskets: DataFrame, items: DataFrame | None, epochs: int = DEFAULT_EPOCHS,
