@@ -126,7 +126,7 @@ def gradients(examples: DataFrame, params: DataFrame, head: Head, width: int) ->
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     n = max(width, 3)
     return rows.groupBy("side", "business_idx").agg(
-        F.array(*[F.sum(F.col("g")[k]) for k in range(n)]).alias("g"))
+        F.array(*[F.sum(F.try_element_at("g", F.lit(k + 1))) for k in range(n)]).alias("g"))
 
 
 def adam_update(params: DataFrame, grads: DataFrame, count: float, t: int, width: int,
