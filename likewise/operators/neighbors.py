@@ -107,16 +107,19 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
         return CellIndex(empty, zeros.select("business_id"), zero_ids, first_ids, [], [], businesses, k)
     n_cells = cells or max(1, int(round(math.sqrt(n_nonzero))))
     n_cells = max(1, min(n_cells, n_nonzero, MAX_CELLS))
-    train = nonzero
-    if n_nonzero > KMEANS_SAMPLE:
-        train = nonzero.sample(False, KMEANS_SAMPLE / n_nonzero, seed)
-    model = KMeans(k=n_cells, seed=seed, maxIter=max_iter, distanceMeasure="cosine",
-                   featuresCol="features").fit(train.select(array_to_vector("unit").alias("features")))
-    centroids = []
-    for c in model.clusterCenters():
-        length = math.sqrt(float(sum(x * x for x in c)))
-        if length > 0:
-            centroids.append([float(x) / length for x in c])
+    if n_cells == 1:
+        centroids = [_mean_direction(nonzero)]
+    else:
+        train = nonzero
+        if n_nonzero > KMEANS_SAMPLE:
+            train = nonzero.sample(False, KMEANS_SAMPLE / n_nonzero, seed)
+        model = KMeans(k=n_cells, seed=seed, maxIter=max_iter, distanceMeasure="cosine",
+                       featuresCol="features").fit(train.select(array_to_vector("unit").alias("features")))
+        centroids = []
+        for c in model.clusterCenters():
+            length = math.sqrt(float(sum(x * x for x in c)))
+            if length > 0:
+                centroids.append([float(x) / length for x in c])
     cent = _array_literal(centroids)
     sims = F.transform(cent, lambda c: dot(c, F.col("unit")))
     top = F.array_max("sims")
@@ -132,6 +135,17 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
                      businesses, k)
 
 
+def _mean_direction(unit_vectors: DataFrame) -> list:
+    """The normalised sum of unit vectors (a single cell's centroid)."""
+    width = len(unit_vectors.select("unit").first()["unit"])
+    sums = unit_vectors.agg(*[F.sum(F.col("unit")[k]) for k in range(width)]).first()
+    values = [float(x or 0.0) for x in sums]
+    length = math.sqrt(sum(x * x for x in values))
+    if length == 0:
+        return [1.0] + [0.0] * (width - 1)
+    return [x / length for x in values]
+
+
 def index_table(index: CellIndex) -> DataFrame:
     """The index as a table: each business's cell, its cosine to the centroid and the cell radius."""
     radii = _array_literal(index.radii) if index.radii else F.array().cast("array<double>")
