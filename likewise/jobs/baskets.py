@@ -15,18 +15,26 @@ USER_REVIEW_COUNTS_SQL = """
 SELECT user_id, count(business_id) AS length FROM reviews WHERE stars > 4 GROUP BY user_id
 """
 
-USER_BASKETS_SQL = """
+def user_baskets_sql(source: str = "reviews") -> str:
+    return f"""
 SELECT user_id, count(business_id) AS length,
        coalesce(list_sort(list(DISTINCT business_id) FILTER (WHERE business_id IS NOT NULL)), [])
          AS business_ids_list
-FROM reviews WHERE stars > 4 GROUP BY user_id
+FROM {source} WHERE stars > 4 GROUP BY user_id
 """
 
-ACTIVE_BASKETS_SQL = f"SELECT * FROM ({USER_BASKETS_SQL}) WHERE length > 5"
 
-INTERACTIONS_SQL = f"""
-SELECT user_id, unnest(business_ids_list) AS business_id FROM ({ACTIVE_BASKETS_SQL})
-"""
+def active_baskets_sql(source: str = "reviews") -> str:
+    return f"SELECT * FROM ({user_baskets_sql(source)}) WHERE length > 5"
+
+
+def interactions_sql(source: str = "reviews") -> str:
+    return f"SELECT user_id, unnest(business_ids_list) AS business_id FROM ({active_baskets_sql(source)})"
+
+
+USER_BASKETS_SQL = user_baskets_sql()
+ACTIVE_BASKETS_SQL = active_baskets_sql()
+INTERACTIONS_SQL = interactions_sql()
 
 DISTINCT_USERS_SQL = f"SELECT DISTINCT user_id FROM ({INTERACTIONS_SQL})"
 

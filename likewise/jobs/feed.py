@@ -38,6 +38,17 @@ REVIEW_FEED_QUARANTINE_SQL = f"""
 SELECT source_file, line_no, arrived_at, line FROM review_feed WHERE NOT {_READABLE}
 """
 
+REVIEW_FEED_UPSERT_SQL = f"""
+WITH f AS (SELECT * FROM ({REVIEW_FEED_READ_SQL}) WHERE review_id IS NOT NULL),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id
+                                                  ORDER BY arrived_at DESC, source_file DESC, line_no DESC) AS k
+                     FROM f) WHERE k = 1)
+SELECT review_id, user_id, business_id, stars, CAST("date" AS TIMESTAMP) AS "date", text FROM reviews
+WHERE review_id NOT IN (SELECT review_id FROM w)
+UNION ALL
+SELECT review_id, user_id, business_id, stars, CAST("date" AS TIMESTAMP), text FROM w
+"""
+
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "review_feed")

@@ -87,6 +87,26 @@ FROM (SELECT DISTINCT run_id FROM train_checkpoints) runs
 LEFT JOIN c ON c.run_id = runs.run_id AND c.k = 1
 """
 
+EARLY_STOP_SQL = """
+WITH r AS (SELECT DISTINCT run_id, epoch, val_loss FROM train_checkpoints),
+m AS (SELECT *, coalesce(val_loss IS NOT NULL AND NOT isnan(val_loss), false) AS valid FROM r),
+p AS (SELECT *, min(CASE WHEN valid THEN val_loss END) OVER (
+        PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM m),
+i AS (SELECT *, valid AND (prior IS NULL OR val_loss < prior) AS improves FROM p),
+s AS (SELECT *, sum(CAST(improves AS INTEGER)) OVER (
+        PARTITION BY run_id ORDER BY epoch ROWS UNBOUNDED PRECEDING) AS seg FROM i),
+w AS (SELECT *, sum(CASE WHEN NOT improves AND val_loss IS NOT NULL THEN 1 ELSE 0 END) OVER (
+        PARTITION BY run_id, seg ORDER BY epoch ROWS UNBOUNDED PRECEDING) AS wait FROM s),
+x AS (SELECT *, min(CASE WHEN wait >= 50 THEN epoch END) OVER (PARTITION BY run_id) AS stop_at,
+             max(epoch) OVER (PARTITION BY run_id) AS last_at FROM w)
+SELECT run_id, CAST(coalesce(min(stop_at), min(last_at)) AS INTEGER) AS last_epoch,
+       min(stop_at) IS NOT NULL AS stopped,
+       CAST(max(CASE WHEN improves AND epoch <= coalesce(stop_at, last_at) THEN epoch END) AS INTEGER)
+         AS best_epoch
+FROM x GROUP BY run_id
+"""
+
 _HEAD_SQL = f"""
 SELECT t.weight, t.bias FROM train_checkpoints t
 JOIN ({BEST_EPOCH_SQL}) b ON t.run_id = b.run_id AND t.epoch = b.best_epoch
@@ -280,3 +300,24 @@ def checkpoint_roundtrip(spark: SparkSession, root: str, path: str | None = None
     if (restored_head.weight, restored_head.bias) != (head.weight, head.bias):
         raise RuntimeError("restored head differs from the saved one")
     return restored.select(F.lit(restored_run).cast("bigint").alias("run_id"), "side", "business_id", "vector")
+
+
+def embedding_training(spark: SparkSession, root: str, epochs: int = 2, batch_size: int = 10,
+                       steps_per_epoch: int = T.DEFAULT_STEPS, width: int = M.DEFAULT_WIDTH,
+                       seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Train from the reviews, keep the best epoch, export target vectors, publish neighbour lists.
+
+    Writes ``<out>/model`` (the best model), ``<out>/embeddings`` and
+    ``<out>/neighbors`` (JSON artifacts) and returns the published lists.
+    """
+    from ..plans.publish import publish_neighbors
+    from ..sources.artifacts import export_embeddings
+
+    out = out_dir or scratch_path(spark, "embedding-training")
+    data = T.prepare(common.reviews(spark, root), batch_size)
+    params, head = T.fresh_model(data, width, seed)
+    result = T.fit(data, params, head, width, epochs, steps_per_epoch, seed=seed)
+    model_store.save_model(result.params, result.head, f"{out}/model")
+    embeddings = T.published_vectors(result.params)
+    export_embeddings(embeddings, f"{out}/embeddings")
+    return publish_neighbors(embeddings, f"{out}/neighbors")

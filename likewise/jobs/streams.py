@@ -15,6 +15,14 @@ from ..streaming.basket_stream import current_baskets, start_basket_stream
 from ..streaming.feed_stream import read_ingested, start_feed_ingest
 from ..streaming.lookup_stream import read_responses, start_lookup_stream
 
+from .baskets import active_baskets_sql
+from .feed import REVIEW_FEED_READ_SQL
+from .lookup import LOOKUP_BATCH_SQL
+
+REVIEW_FEED_STREAM_SQL = REVIEW_FEED_READ_SQL
+LOOKUP_STREAM_SQL = LOOKUP_BATCH_SQL
+BASKET_STREAM_SQL = active_baskets_sql(f"({REVIEW_FEED_READ_SQL})")
+
 
 def _wait(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
