@@ -66,30 +66,37 @@ def build_interactions(reviews: DataFrame, like_threshold: int = LIKE_THRESHOLD,
     return interactions(active_baskets(user_baskets(likes), activity_threshold))
 
 
-def dataset_counts(reviews: DataFrame, like_threshold: int = LIKE_THRESHOLD,
-                   activity_threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
-    """One row: grouped users, interactions, active users and liked businesses.
+def _pairs_with_length(reviews: DataFrame, like_threshold: int) -> DataFrame:
+    """Distinct (user, business) likes, each carrying its user's like count.
 
-    Each user's like count and distinct-business count come from the
-    distinct (user, business) pairs, so no basket array is built.  The
-    business count needs the active users, joined back on ``user_id``.
+    Likes are first combined per (user, business), which spreads a prolific
+    user over many tasks; the per-user count is then a window over the user's
+    distinct pairs, so no basket array is built and the reviews are scanned
+    once.
     """
     likes = positive_reviews(reviews, like_threshold).select("user_id", "business_id")
     pairs = likes.groupBy("user_id", "business_id").agg(F.count("business_id").alias("n"))
+    return pairs.withColumn("length", F.sum("n").over(Window.partitionBy("user_id")))
+
+
+def _user_stats(pairs: DataFrame, activity_threshold: int) -> DataFrame:
     per_user = pairs.groupBy("user_id").agg(
-        F.sum("n").alias("length"), F.count("business_id").alias("distinct_items"))
-    active = per_user.where(F.col("length") > activity_threshold).select("user_id", "distinct_items")
-    user_stats = per_user.agg(
+        F.first("length").alias("length"), F.count("business_id").alias("distinct_items"))
+    active = F.col("length") > activity_threshold
+    return per_user.agg(
         F.count(F.lit(1)).alias("grouped_users"),
-        F.count_if(F.col("length") > activity_threshold).alias("users"),
-        F.coalesce(F.sum(F.when(F.col("length") > activity_threshold, F.col("distinct_items"))),
-                   F.lit(0)).cast("bigint").alias("interactions"),
+        F.coalesce(F.sum(F.when(active, F.col("distinct_items"))), F.lit(0)).cast("bigint").alias("interactions"),
+        F.count_if(active).alias("users"),
     )
-    active_pairs = pairs.where(F.col("business_id").isNotNull()).join(
-        active.select("user_id"), pairs["user_id"].eqNullSafe(active["user_id"]), "left_semi")
-    businesses = active_pairs.select("business_id").distinct().agg(
-        F.count(F.lit(1)).alias("businesses"))
-    return _one_row(user_stats, businesses)
+
+
+def dataset_counts(reviews: DataFrame, like_threshold: int = LIKE_THRESHOLD,
+                   activity_threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
+    """One row: grouped users, interactions, active users and liked businesses, exactly."""
+    pairs = _pairs_with_length(reviews, like_threshold)
+    liked = pairs.where((F.col("length") > activity_threshold) & F.col("business_id").isNotNull())
+    businesses = liked.select("business_id").distinct().agg(F.count(F.lit(1)).alias("businesses"))
+    return _one_row(_user_stats(pairs, activity_threshold), businesses)
 
 
 def approx_dataset_counts(reviews: DataFrame, like_threshold: int = LIKE_THRESHOLD,
@@ -97,27 +104,15 @@ def approx_dataset_counts(reviews: DataFrame, like_threshold: int = LIKE_THRESHO
                           relative_error: float = 0.01) -> DataFrame:
     """The same four sizes with the business count estimated by HyperLogLog++.
 
-    The per-user counts are exact and cheap (counters combined map-side).
-    The distinct business count of active users, which would need another
-    full shuffle of the interactions, is a sketch merged from every partition;
-    its relative standard error is ``relative_error``.  An empty input gives 0.
+    The user counts are exact and cheap (counters combined map-side).  The
+    distinct business count, which would need one more shuffle of all liked
+    pairs, is a sketch per task merged into one; its relative standard error is
+    ``relative_error``.  An empty input gives 0.
     """
-    likes = positive_reviews(reviews, like_threshold).select("user_id", "business_id")
-    pairs = likes.groupBy("user_id", "business_id").agg(F.count("business_id").alias("n"))
-    per_user = pairs.groupBy("user_id").agg(
-        F.sum("n").alias("length"), F.count("business_id").alias("distinct_items"))
-    user_stats = per_user.agg(
-        F.count(F.lit(1)).alias("grouped_users"),
-        F.count_if(F.col("length") > activity_threshold).alias("users"),
-        F.coalesce(F.sum(F.when(F.col("length") > activity_threshold, F.col("distinct_items"))),
-                   F.lit(0)).cast("bigint").alias("interactions"),
-    )
-    active = per_user.where(F.col("length") > activity_threshold).select("user_id")
-    active_pairs = pairs.where(F.col("business_id").isNotNull()).join(
-        active, pairs["user_id"].eqNullSafe(active["user_id"]), "left_semi")
-    businesses = active_pairs.agg(
-        F.approx_count_distinct("business_id", relative_error).alias("businesses"))
-    return _one_row(user_stats, businesses)
+    pairs = _pairs_with_length(reviews, like_threshold)
+    liked = pairs.where((F.col("length") > activity_threshold) & F.col("business_id").isNotNull())
+    businesses = liked.agg(F.approx_count_distinct("business_id", relative_error).alias("businesses"))
+    return _one_row(_user_stats(pairs, activity_threshold), businesses)
 
 
 def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
