@@ -26,6 +26,10 @@ FROM ({REQUEST_PARSE_SQL}) r LEFT JOIN neighbor_index n ON n.business_id = r.bus
 WHERE r.valid
 """
 
+LOOKUP_REJECTED_SQL = f"""
+SELECT request_id, received_at FROM ({REQUEST_PARSE_SQL}) WHERE NOT valid
+"""
+
 RESPONSE_JSON_SQL = f"""
 SELECT request_id,
        CASE WHEN code = 'SUCCESS'

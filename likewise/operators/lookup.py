@@ -22,12 +22,12 @@ NULL_ID_TEXT = "None"
 def parse_requests(requests: DataFrame) -> DataFrame:
     """``request_id, received_at, valid, has_key, business_id`` for each logged request.
 
-    A request logged twice is one request: rows sharing a request id are
-    identical copies, so a hash distinct over the row drops them.
-    ``business_id`` is the string value as is, a number as its JSON text, and
-    null when missing, null or the body is not exactly one JSON object.
+    A request id is answered once, whenever it appears again (as a logged
+    copy or a later re-send).  ``business_id`` is the string value as is, a
+    number as its JSON text, and null when missing, null or the body is not
+    exactly one JSON object.
     """
-    once = requests.select("request_id", "received_at", "body").distinct()
+    once = requests.dropDuplicates(["request_id"])
     valid = is_json_object(F.col("body"))
     field = parse_object(F.col("body"), "business_id string")["business_id"]
     return once.select(

@@ -193,11 +193,11 @@ def resolve_run(model_vectors: DataFrame, width: int = DEFAULT_WIDTH) -> int:
 
 
 def run_vectors(model_vectors: DataFrame, run_id: int, side: str | None = None) -> DataFrame:
-    """Vectors of one saved run (optionally one side), one row per (side, business_id)."""
+    """Vectors of one saved run (optionally one side); (run, side, business_id) is the table's key."""
     rows = model_vectors.where(F.col("run_id") == F.lit(run_id))
     if side is not None:
         rows = rows.where(F.col("side") == side)
-    return rows.dropDuplicates(["run_id", "side", "business_id"])
+    return rows
 
 
 def target_vectors(model_vectors: DataFrame, run_id: int) -> DataFrame:
