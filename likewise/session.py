@@ -59,10 +59,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a cached or locally checkpointed result.
+    The written table survives the loss of the executors that computed it,
+    unlike a cached or locally checkpointed result.  Reading it back also
+    gives the optimizer the table's real size: a DataFrame checkpoint keeps
+    the estimate of the plan it came from, and an iterative job that joins
+    its own output multiplies that estimate at every step.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
