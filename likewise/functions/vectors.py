@@ -12,6 +12,18 @@ def dot(a, b) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def dot_fixed(a, b, width: int) -> Column:
+    """Dot product for arrays of a known width, as plain arithmetic inside generated code.
+
+    Terms are added left to right like ``dot``, so both give the same double.
+    """
+    a, b = _c(a), _c(b)
+    total = a[0] * b[0]
+    for k in range(1, width):
+        total = total + a[k] * b[k]
+    return total
+
+
 def norm(a) -> Column:
     """Euclidean length."""
     a = _c(a)

@@ -230,7 +230,7 @@ def train_step(spark: SparkSession, root: str, width: int = M.DEFAULT_WIDTH, see
     data = T.prepare(common.reviews(spark, root), batch_size)
     params, head = T.fresh_model(data, width, seed)
     ex = T.examples(data, 1, seed).where(F.col("split") == "train")
-    new_params, _ = M.train_step(cut_lineage(params), ex, head, width, learning_rate, checkpoint=cut_lineage)
+    new_params, _ = M.train_step(cut_lineage(params), ex, head, width, learning_rate)
     return new_params.select("side", "business_idx", "vector", "m", "v")
 
 

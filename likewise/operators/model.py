@@ -16,6 +16,7 @@ import hashlib
 import math
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,26 +165,34 @@ def head_update(head: Head, grad_weight: float, grad_bias: float,
 
 
 def train_step(params: DataFrame, examples: DataFrame, head: Head, width: int,
-               learning_rate: float = LEARNING_RATE, checkpoint=None) -> tuple[DataFrame, Head]:
+               learning_rate: float = LEARNING_RATE) -> tuple[DataFrame, Head]:
     """One synchronous Adam update of both tables and the head from ``examples``.
 
-    ``checkpoint`` (a function DataFrame -> DataFrame) materialises the
-    gradients so that the head update and the table update read one result.
-    With no examples nothing changes.
+    The summed gradients are kept (memory, then disk) while the head row is
+    read and the tables are updated, and released once the caller has
+    materialised the new parameters; if they are lost they are recomputed
+    from ``params`` and ``examples``.  With no examples nothing changes.
     """
-    grads = gradients(examples, params, head, width)
-    if checkpoint is not None:
-        grads = checkpoint(grads)
+    grads = gradients(examples, params, head, width).persist(StorageLevel.MEMORY_AND_DISK)
     head_row = grads.where(F.col("side") == "head").select("g").first()
     if head_row is None or not head_row["g"][2]:
+        grads.unpersist()
         return params, head
     gw, gb, n = head_row["g"][0], head_row["g"][1], head_row["g"][2]
     t = head.t + 1
     new_params = adam_update(params, grads, n, t, width, learning_rate)
     new_head = head_update(head, gw / n, gb / n, learning_rate)
+    new_params.grads = grads
     return new_params, new_head
 
 
+def release(params: DataFrame) -> None:
+    """Drop the gradients a ``train_step`` result still holds, once it is materialised."""
+    grads = getattr(params, "grads", None)
+    if grads is not None:
+        grads.unpersist()
+
+
 def resolve_run(model_vectors: DataFrame, width: int = DEFAULT_WIDTH) -> int:
     """The saved run whose vectors have ``width`` elements (the latest if several)."""
     row = model_vectors.where(F.size("vector") == width).agg(F.max("run_id").alias("r")).first()

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ..functions.vectors import cosine, dot, norm, normalize
+from ..functions.vectors import dot, dot_fixed, norm, normalize
 from ..session import cut_lineage
 
 DEFAULT_K = 5
@@ -53,6 +53,7 @@ class CellIndex:
     radii: list                 # largest member angle per cell, radians
     businesses: int
     k: int
+    width: int = 0
 
     @property
     def cells(self) -> int:
@@ -81,12 +82,14 @@ def _rounded(col) -> F.Column:
 
 
 def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None,
-                seed: int = 42, max_iter: int = 10) -> CellIndex:
+                seed: int = 42, max_iter: int = 5) -> CellIndex:
     """Assign every nonzero vector to its nearest cosine k-means cell.
 
     ``vectors`` holds ``business_id, embedding``.  The centroids are fitted
-    with MLlib on a sample of at most ``KMEANS_SAMPLE`` vectors; the cell
-    count defaults to about the square root of the number of vectors.
+    with MLlib on a sample of at most ``KMEANS_SAMPLE`` vectors, from random
+    starting points and a few iterations: the cells only steer the search, so
+    rough cells cost some speed, never exactness.  The cell count defaults to
+    about the square root of the number of vectors.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -94,7 +97,7 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
     items = vectors.select("business_id", F.col("embedding").cast("array<double>").alias("embedding"))
     items = items.withColumn("_norm", norm("embedding"))
     nonzero = items.where(F.col("_norm") > 0).select(
-        "business_id", "embedding", normalize("embedding").alias("unit"))
+        "business_id", "embedding", F.col("_norm").alias("norm"), normalize("embedding").alias("unit"))
     nonzero = cut_lineage(nonzero)
     n_nonzero = nonzero.count()
     zeros = items.where(F.col("_norm") == 0)
@@ -102,7 +105,7 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
     first_ids = [r[0] for r in items.select("business_id").orderBy("business_id").limit(k + 1).collect()]
     businesses = n_nonzero + zeros.count()
     if n_nonzero == 0:
-        empty = nonzero.select("business_id", "embedding", "unit", F.lit(0).alias("cell"),
+        empty = nonzero.select("business_id", "embedding", "norm", "unit", F.lit(0).alias("cell"),
                                F.array().cast("array<double>").alias("sims"))
         return CellIndex(empty, zeros.select("business_id"), zero_ids, first_ids, [], [], businesses, k)
     n_cells = cells or max(1, int(round(math.sqrt(n_nonzero))))
@@ -114,7 +117,7 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
         if n_nonzero > KMEANS_SAMPLE:
             train = nonzero.sample(False, KMEANS_SAMPLE / n_nonzero, seed)
         model = KMeans(k=n_cells, seed=seed, maxIter=max_iter, distanceMeasure="cosine",
-                       featuresCol="features").fit(train.select(array_to_vector("unit").alias("features")))
+                       initMode="random", featuresCol="features").fit(train.select(array_to_vector("unit").alias("features")))
         centroids = []
         for c in model.clusterCenters():
             length = math.sqrt(float(sum(x * x for x in c)))
@@ -132,7 +135,7 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
     for row in radius_rows:
         radii[int(row["cell"])] = float(row["r"])
     return CellIndex(members, zeros.select("business_id"), zero_ids, first_ids, centroids, radii,
-                     businesses, k)
+                     businesses, k, len(centroids[0]))
 
 
 def _mean_direction(unit_vectors: DataFrame) -> list:
@@ -165,11 +168,12 @@ def _probe_order(index: CellIndex) -> F.Column:
 def _compare(queries: DataFrame, index: CellIndex) -> DataFrame:
     """Join (query, cell) rows with that cell's members and compute exact cosines."""
     members = index.members.select(
-        F.col("cell").alias("_cell"), F.col("business_id").alias("neighbor_id"),
-        F.col("embedding").alias("_b"))
-    joined = queries.join(members, queries["_cell"] == members["_cell"], "inner")
+        F.col("cell").cast("int").alias("_cell"), F.col("business_id").alias("neighbor_id"),
+        F.col("embedding").alias("_b"), F.col("norm").alias("_nb"))
+    joined = queries.join(members, "_cell", "inner")
+    cos = dot_fixed("_q", "_b", index.width) / (F.col("_nq") * F.col("_nb"))
     return (joined.where(F.col("business_id") != F.col("neighbor_id"))
-            .select("business_id", "neighbor_id", cosine("_q", "_b").alias("cosine")))
+            .select("business_id", "neighbor_id", cos.alias("cosine")))
 
 
 def _constant_candidates(queries: DataFrame, ids: list) -> DataFrame:
@@ -203,11 +207,11 @@ def search(index: CellIndex, probes: int, exact: bool) -> DataFrame:
     spark = index.members.sparkSession
     n_cells = index.cells
     probes = max(1, min(probes, n_cells)) if n_cells else 0
-    queries = index.members.select("business_id", F.col("embedding").alias("_q"), "sims",
-                                   _probe_order(index).alias("_order"))
+    queries = index.members.select("business_id", F.col("embedding").alias("_q"), F.col("norm").alias("_nq"),
+                                   "sims", _probe_order(index).alias("_order"))
     parts = []
     if n_cells:
-        first = queries.select("business_id", "_q",
+        first = queries.select("business_id", "_q", "_nq",
                                F.explode(F.slice("_order", 1, probes)).alias("_cell"))
         parts.append(_compare(first, index))
     parts.append(_constant_candidates(queries, index.zero_ids))
@@ -220,12 +224,12 @@ def search(index: CellIndex, probes: int, exact: bool) -> DataFrame:
         radii = _array_literal(index.radii)
         rest = (queries.join(kth, "business_id", "left")
                 .withColumn("_tau", F.coalesce(tau, F.lit(-2.0)))
-                .select("business_id", "_q", "sims", "_tau",
+                .select("business_id", "_q", "_nq", "sims", "_tau",
                         F.explode(F.slice("_order", probes + 1, n_cells)).alias("_cell")))
         theta = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.element_at("sims", F.col("_cell") + 1))))
         gap = F.greatest(F.lit(0.0), theta - F.element_at(radii, F.col("_cell") + 1) - F.lit(ANGLE_SLACK))
         bound = F.cos(gap) + F.lit(1e-9)
-        rest = rest.where(_rounded(bound) >= F.col("_tau")).select("business_id", "_q", "_cell")
+        rest = rest.where(_rounded(bound) >= F.col("_tau")).select("business_id", "_q", "_nq", "_cell")
         nonzero_top = _top_k(nonzero_top.select("business_id", "neighbor_id", "cosine")
                              .unionByName(_compare(rest, index)), k)
     zero_queries = None

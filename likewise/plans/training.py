@@ -128,9 +128,10 @@ def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs:
         train_ex = ex.where(F.col("split") == "train").withColumn(
             "_step", F.pmod(F.col("batch_id"), F.lit(steps)))
         for step in range(steps):
-            params, head = M.train_step(params, train_ex.where(F.col("_step") == step), head, width,
-                                        learning_rate, checkpoint=cut_lineage)
-            params = cut_lineage(params)
+            updated, head = M.train_step(params, train_ex.where(F.col("_step") == step), head, width,
+                                         learning_rate)
+            params = cut_lineage(updated)
+            M.release(updated)
         rows = {r["split"]: r for r in M.evaluate(ex, params, head).collect()}
         train_row, val_row = rows.get("train"), rows.get("validation")
         val_loss = val_row["loss"] if val_row else None
