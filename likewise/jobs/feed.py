@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import feed as FD
+from ..session import scratch_path
+from ..sources import table_store
 from ..sources.tables import read_table
 from . import common
 
@@ -54,16 +56,28 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "review_feed")
 
 
-def review_feed_read(spark: SparkSession, root: str) -> DataFrame:
-    """One typed review per feed line that is exactly one JSON object."""
-    return FD.typed_reviews(_feed(spark, root))
+def review_feed_read(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """One typed review per feed line that is exactly one JSON object; the rest go to quarantine."""
+    feed = _feed(spark, root)
+    FD.quarantined(feed).write.mode("errorifexists").parquet(
+        quarantine_path or scratch_path(spark, "feed-quarantine"))
+    return FD.typed_reviews(feed)
 
 
-def review_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Feed lines that cannot be read as one JSON object, unchanged."""
-    return FD.quarantined(_feed(spark, root))
+def review_feed_quarantine(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Feed lines that cannot be read as one JSON object, written unchanged to their own table."""
+    target = path or scratch_path(spark, "feed-quarantine")
+    FD.quarantined(_feed(spark, root)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
-def review_feed_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot with the feed merged in by review id, newest arrival winning."""
-    return FD.upsert_reviews(common.reviews(spark, root), FD.typed_reviews(_feed(spark, root)))
+def review_feed_upsert(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Merge the feed into the snapshot by review id, newest arrival winning, and publish it.
+
+    The merged snapshot becomes the current version of table ``reviews`` in
+    the table store; merging the same feed into it again gives the same rows.
+    """
+    store = store_root or scratch_path(spark, "snapshot")
+    merged = FD.upsert_reviews(common.reviews(spark, root), FD.typed_reviews(_feed(spark, root)))
+    table_store.publish({"reviews": merged}, store)
+    return table_store.read(spark, store, "reviews")

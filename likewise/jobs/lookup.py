@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import lookup as L
+from ..session import scratch_path
 from ..sources.tables import read_table
 
 
@@ -50,9 +51,10 @@ def request_parse(spark: SparkSession, root: str) -> DataFrame:
     return L.parse_requests(_requests(spark, root))
 
 
-def lookup_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Responses to every request with a JSON-object body from the published lists."""
-    responses, _ = L.lookup(_requests(spark, root), read_table(spark, root, "neighbor_index"))
+def lookup_batch(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
+    """Responses to every request with a JSON-object body; other requests go to a rejected table."""
+    responses, rejected = L.lookup(_requests(spark, root), read_table(spark, root, "neighbor_index"))
+    rejected.write.mode("errorifexists").parquet(rejected_path or scratch_path(spark, "rejected-requests"))
     return responses
 
 
@@ -64,4 +66,5 @@ def lookup_rejected(spark: SparkSession, root: str) -> DataFrame:
 
 def response_json(spark: SparkSession, root: str) -> DataFrame:
     """The JSON body of each response."""
-    return L.response_json(lookup_batch(spark, root))
+    responses, _ = L.lookup(_requests(spark, root), read_table(spark, root, "neighbor_index"))
+    return L.response_json(responses)

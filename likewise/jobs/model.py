@@ -167,7 +167,8 @@ WARM_START_SQL = warm_start_sql()
 def init_vectors(spark: SparkSession, root: str, width: int = M.DEFAULT_WIDTH, seed: int = 42) -> DataFrame:
     """Fresh input and target vectors, N(0, (1/d)^2), for every business of the vocabulary."""
     items = I.item_index(common.interactions(spark, root))
-    return M.init_vectors(items.frame, width, seed).select("side", "business_idx", "business_id", "vector")
+    vectors, _head = M.init_model(items.frame, width, seed)
+    return vectors.select("side", "business_idx", "business_id", "vector")
 
 
 def _pairs_with_run(spark: SparkSession, root: str):

@@ -75,6 +75,11 @@ def init_vectors(items: DataFrame, width: int = DEFAULT_WIDTH, seed: int = 42) -
         zeros(width).alias("m"), zeros(width).alias("v"))
 
 
+def init_model(items: DataFrame, width: int = DEFAULT_WIDTH, seed: int = 42) -> tuple[DataFrame, Head]:
+    """Fresh vector tables and a fresh head, from one seed."""
+    return init_vectors(items, width, seed), init_head(seed)
+
+
 def side_vectors(params: DataFrame, side: str, key: str, out: str) -> DataFrame:
     return params.where(F.col("side") == side).select(F.col(key), F.col("vector").alias(out))
 

@@ -168,7 +168,7 @@ def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs:
 
 
 def fresh_model(data: TrainingData, width: int = M.DEFAULT_WIDTH, seed: int = S.DEFAULT_SEED):
-    return M.init_vectors(data.items.frame, width, seed), M.init_head(seed)
+    return M.init_model(data.items.frame, width, seed)
 
 
 def published_vectors(params: DataFrame) -> DataFrame:
