@@ -35,7 +35,7 @@ def batch_labels_sql(epochs: int = S.DEFAULT_EPOCHS, batch_size: int = I.BATCH_S
     key = sql_keyed_hash("label", seed, "e.epoch", "b.split", "b.batch_id")
     return f"""
 SELECT CAST(e.epoch AS INTEGER) AS epoch, b.split, b.batch_id,
-       CASE WHEN {key} % 3 > 0 THEN 1.0 ELSE 0.0 END AS label
+       CASE WHEN {key} % 3 > 0 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS label
 FROM (SELECT DISTINCT split, batch_id FROM ({user_batches_sql(batch_size)})) b
 CROSS JOIN (SELECT range AS epoch FROM range(0, {epochs})) e
 """
@@ -46,7 +46,7 @@ def negative_samples_sql(epochs: int = S.DEFAULT_EPOCHS, batch_size: int = I.BAT
     key = sql_keyed_hash("negative", seed, "p.epoch", "p.user_id")
     return f"""
 SELECT p.epoch, p.split, p.batch_id, p.user_id, p.business_input,
-       CAST({key} % v.b AS BIGINT) AS business_target, 0.0 AS label
+       CAST({key} % v.b AS BIGINT) AS business_target, 0.0::DOUBLE AS label
 FROM ({positive_pairs_sql(epochs, batch_size, seed)}) p,
      (SELECT count(*) AS b FROM ({ITEM_INDEX_SQL})) v
 """
@@ -60,7 +60,7 @@ def training_examples_sql(epochs: int = S.DEFAULT_EPOCHS, batch_size: int = I.BA
 SELECT p.epoch, p.split, p.batch_id, p.user_id, p.business_input,
        CASE WHEN {label} % 3 > 0 THEN p.business_target ELSE CAST({negative} % v.b AS BIGINT) END
          AS business_target,
-       CASE WHEN {label} % 3 > 0 THEN 1.0 ELSE 0.0 END AS label
+       CASE WHEN {label} % 3 > 0 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS label
 FROM ({positive_pairs_sql(epochs, batch_size, seed)}) p,
      (SELECT count(*) AS b FROM ({ITEM_INDEX_SQL})) v
 """
