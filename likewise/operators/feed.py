@@ -24,9 +24,16 @@ DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def review_date(text) -> F.Column:
-    """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) naming a real calendar time, else null."""
-    return (F.when(text.rlike(DATE_TIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-             .when(text.rlike(DATE_ONLY), F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))))
+    """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) naming a real calendar time, else null.
+
+    Times are UTC whatever the session's time zone: the text is parsed with an
+    explicit ``+0000`` offset.
+    """
+    utc = F.lit(" +0000")
+    return (F.when(text.rlike(DATE_TIME),
+                   F.try_to_timestamp(F.concat(text, utc), F.lit("yyyy-MM-dd HH:mm:ss Z")))
+             .when(text.rlike(DATE_ONLY),
+                   F.try_to_timestamp(F.concat(text, F.lit(" 00:00:00"), utc), F.lit("yyyy-MM-dd HH:mm:ss Z"))))
 
 
 def with_readability(feed: DataFrame) -> DataFrame:

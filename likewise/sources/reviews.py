@@ -23,7 +23,8 @@ def read_reviews_json(spark: SparkSession, path: str, stars_as_double: bool = Fa
     """Scan JSON Lines reviews with the declared schema.
 
     With the declared integer ``stars`` a value written as ``5.0`` reads as
-    null; ``stars_as_double`` keeps such values (as a double column).
+    null; ``stars_as_double`` keeps such values (as a double column).  Dates
+    without an offset are read as UTC.
     """
     schema = REVIEW_SCHEMA
     if stars_as_double:
@@ -31,7 +32,7 @@ def read_reviews_json(spark: SparkSession, path: str, stars_as_double: bool = Fa
             T.StructField(f.name, T.DoubleType() if f.name == "stars" else f.dataType)
             for f in REVIEW_SCHEMA.fields
         ])
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("timeZone", "UTC").json(path)
 
 
 def conform_reviews(df: DataFrame) -> DataFrame:
