@@ -5,7 +5,7 @@ order, which is Spark's binary string order).  A global ``row_number`` would
 send every id to one task, so the numbering is built from a range-partitioned
 sort instead: each partition numbers its own rows, and a prefix sum of the
 partition sizes (one small number per partition) offsets them.  The sorted,
-numbered rows are checkpointed first so that a recomputation after an executor
+numbered rows are written to the shared folder first so that a recomputation after an executor
 loss cannot renumber them.
 """
 

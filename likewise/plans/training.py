@@ -4,7 +4,7 @@ Training is synchronous large-batch Adam: the training batches of an epoch
 are dealt to ``steps_per_epoch`` steps by ``batch_id`` modulo the step count,
 and each step sums the gradients of all its examples in one aggregation.
 Setting ``steps_per_epoch`` to the number of training batches gives one update
-per batch.  Parameters stay in DataFrames and are checkpointed after every
+per batch.  Parameters stay in DataFrames and are written to the shared folder after every
 step, so a lost executor never forces a replay of earlier steps.
 """
 
