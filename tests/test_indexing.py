@@ -56,3 +56,21 @@ def test_user_items_exact_match(spark):
     wanted = spark.createDataFrame([("o'x",), (None,), ('say "hi"',), ("nobody",)], "user_id string")
     got = sorted(tuple(r) for r in I.user_items(edges, wanted).collect())
     assert got == [("o'x", "b1"), ('say "hi"', "b5")]
+
+
+def test_dense_index_offsets_across_many_range_partitions(spark):
+    keys = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        # made-up ids spread over many range partitions
+        ids = [f"id{(i * 7919) % 5000:05d}" for i in range(5000)]
+        df = spark.createDataFrame([(x,) for x in ids], "business_id string").repartition(9)
+        out = I.dense_index(df, "business_id", "business_idx")
+        got = sorted((r.business_idx, r.business_id) for r in out.frame.collect())
+        assert got == list(enumerate(sorted(set(ids)))) and out.size == 5000
+        assert out.frame.rdd.getNumPartitions() > 1
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
