@@ -80,10 +80,6 @@ def init_model(items: DataFrame, width: int = DEFAULT_WIDTH, seed: int = 42) ->
     return init_vectors(items, width, seed), init_head(seed)
 
 
-def side_vectors(params: DataFrame, side: str, key: str, out: str) -> DataFrame:
-    return params.where(F.col("side") == side).select(F.col(key), F.col("vector").alias(out))
-
-
 def score(examples: DataFrame, params: DataFrame, head: Head,
           input_key: str = "business_input", target_key: str = "business_target",
           by: str = "business_idx") -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from likewise.operators import baskets as B
@@ -17,8 +17,7 @@ from likewise.streaming.lookup_stream import read_responses, start_lookup_stream
 
 def _drop_files(df, folder, parts, order_col):
     """Write ``df`` as ``parts`` Parquet files in ``order_col`` order, one folder per arrival."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     paths = []
     for p in range(1, parts + 1):
         path = os.path.join(folder, f"arrival-{p:03d}")
