@@ -30,7 +30,7 @@ def with_epochs(df: DataFrame, epochs: int, first_epoch: int = 0) -> DataFrame:
 
 
 def positive_pairs(baskets: DataFrame, items: DataFrame | None, epochs: int = DEFAULT_EPOCHS,
-                   seed: int = DEFAULT_SEED, first_epoch: int = 0) -> DataFrame:
+                   seed: int = DEFAULT_SEED, first_epoch: int = 0, strict: bool = False) -> DataFrame:
     """One ordered pair of distinct basket members per user and epoch.
 
     ``baskets`` holds ``split, batch_id, user_id, business_id`` rows, already
@@ -38,7 +38,7 @@ def positive_pairs(baskets: DataFrame, items: DataFrame | None, epochs: int = DE
     member gets a keyed random key; the two smallest keys are a uniformly
     random ordered pair.  The top-2 filter runs per partition before the
     shuffle, so a huge basket sends only two rows per map task.  Users with a
-    single business get no row.
+    single business get no row; in ``strict`` mode they fail the job instead.
     """
     encoded = baskets if "business_idx" in baskets.columns else baskets.join(items, "business_id", "inner")
     draws = with_epochs(encoded, epochs, first_epoch).withColumn(
@@ -49,6 +49,12 @@ def positive_pairs(baskets: DataFrame, items: DataFrame | None, epochs: int = DE
         F.max(F.when(F.col("_rank") == 1, F.col("business_idx"))).alias("business_input"),
         F.max(F.when(F.col("_rank") == 2, F.col("business_idx"))).alias("business_target"),
     )
+    if strict:
+        pairs = pairs.withColumn("business_target", F.when(
+            F.col("business_target").isNull(),
+            F.raise_error(F.concat(F.lit("basket with a single business: "),
+                                   F.coalesce(F.col("user_id"), F.lit("None"))))
+        ).otherwise(F.col("business_target")))
     return (pairs.where(F.col("business_target").isNotNull())
             .select(F.col("epoch").cast("int"), "split", F.col("batch_id").cast("bigint"), "user_id",
                     F.col("business_input").cast("bigint"), F.col("business_target").cast("bigint")))

@@ -54,3 +54,16 @@ def test_strict_check_fails_on_equal_sides(spark):
     assert pair_check(bad).first().same_side == 1
     with pytest.raises(Exception):
         pair_check(bad, strict=True).collect()
+
+
+def test_single_business_basket_gives_no_pair_or_fails_strictly(spark):
+    from likewise.operators.sampling import positive_pairs
+    # made-up baskets: one user with two businesses, one with a single business
+    baskets = spark.createDataFrame([("train", 0, "two", "b1", 1), ("train", 0, "two", "b2", 2),
+                                     ("train", 0, "one", "b1", 1)],
+                                    "split string, batch_id long, user_id string, business_id string, "
+                                    "business_idx long")
+    rows = positive_pairs(baskets, None, epochs=3).collect()
+    assert {r.user_id for r in rows} == {"two"} and len(rows) == 3
+    with pytest.raises(Exception, match="single business"):
+        positive_pairs(baskets, None, epochs=1, strict=True).collect()
