@@ -99,11 +99,12 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
     nonzero = items.where(F.col("_norm") > 0).select(
         "business_id", "embedding", F.col("_norm").alias("norm"), normalize("embedding").alias("unit"))
     nonzero = cut_lineage(nonzero)
-    n_nonzero = nonzero.count()
+    sizes = items.agg(F.count_if(F.col("_norm") > 0).alias("nonzero"),
+                      F.count(F.lit(1)).alias("all")).first()
+    n_nonzero, businesses = int(sizes["nonzero"]), int(sizes["all"])
     zeros = items.where(F.col("_norm") == 0)
     zero_ids = [r[0] for r in zeros.select("business_id").orderBy("business_id").limit(k + 1).collect()]
     first_ids = [r[0] for r in items.select("business_id").orderBy("business_id").limit(k + 1).collect()]
-    businesses = n_nonzero + zeros.count()
     if n_nonzero == 0:
         empty = nonzero.select("business_id", "embedding", "norm", "unit", F.lit(0).alias("cell"),
                                F.array().cast("array<double>").alias("sims"))
