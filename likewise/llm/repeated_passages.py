@@ -131,7 +131,7 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: s
     clusters = components(both.where(similar).select("node", "first"))
     place = F.col("node").bitwiseAND((1 << START_BITS) - 1)
     span = F.struct(place.alias("start"), (place + WORDS).alias("end"),
-                    (F.col("node") != F.col("component")).alias("removed"))
+                    (_document("node") != _document("component")).alias("removed"))
     found = clusters.groupBy(_document("node").alias(id_column)).agg(
         F.array_sort(F.collect_list(span)).alias("spans"),
         F.array_sort(F.collect_set(_document("component"))).alias("first_seen_in"))
