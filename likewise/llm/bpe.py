@@ -27,8 +27,8 @@ from pyspark.sql.functions import arrow_udf
 
 from .text import built_once, utf8
 
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 150_000
+CACHED_PAIRS = 300_000
 _NEVER = 1 << 62
 _BEYOND = re.compile("[\U00010000-\U0010ffff]")
 
