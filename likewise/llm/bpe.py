@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from .text import built_once, utf8
+from .text import built_once, slices
 
-CACHED_WORDS = 150_000
-CACHED_PAIRS = 300_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 400_000
 _NEVER = 1 << 62
 _BEYOND = re.compile("[\U00010000-\U0010ffff]")
 
@@ -62,7 +62,7 @@ def split_pattern(last: int = sys.maxunicode) -> re.Pattern:
 
 
 class Coder(dict):
-    """Encodes and decodes with one vocabulary; as a mapping it gives a word's packed ids."""
+    """Encodes with one vocabulary; as a mapping it gives a word's packed ids."""
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -70,9 +70,8 @@ class Coder(dict):
         table = str.maketrans(_byte_letters())
         ids = spec["model"]["vocab"]
         self.automaton = ahocorasick.Automaton()
-        self.pieces = {i: token.translate(table).encode("latin-1") for token, i in ids.items()}
-        for i, piece in self.pieces.items():
-            self.automaton.add_word(piece.decode("latin-1"), (i, len(piece)))
+        for token, i in ids.items():
+            self.automaton.add_word(token.translate(table), (i, len(token)))
         self.automaton.make_automaton()
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(pairs)}
@@ -80,10 +79,9 @@ class Coder(dict):
         if len(self.made_of) != len(pairs):
             raise ValueError("a token is made by more than one merge, so last tokens are not unique")
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
-        self.pieces |= {i: content.encode() for content, i in self.special.items()}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.edges: tuple[dict, dict] = ({}, {})
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.older: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -97,9 +95,9 @@ class Coder(dict):
             known = self.edges[side][token] = chain[::-1]
         return known
 
-    def compatible(self, pair: tuple[int, int]) -> bool:
+    def compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens together ends in just these two."""
-        a, b = self._edge(pair[0], 1), self._edge(pair[1], 0)
+        a, b = self._edge(left, 1), self._edge(right, 0)
         i = j = 0
         while True:
             (x, x_ends), (y, y_ends) = a[i], b[j]
@@ -122,12 +120,12 @@ class Coder(dict):
                 continue
             start = at - length
             if start:
-                pair = (last[start], token)
+                pair = last[start] << 32 | token
                 fits = pairs.get(pair)
                 if fits is None:
                     if len(pairs) >= CACHED_PAIRS:
                         pairs.clear()
-                    fits = pairs[pair] = self.compatible(pair)
+                    fits = pairs[pair] = self.compatible(last[start], token)
                 if not fits:
                     continue
             last[at], starts[at] = token, start
@@ -159,9 +157,12 @@ class Coder(dict):
                 packed += map(self.__getitem__, split.findall(part))
         return b"".join(packed)
 
-    def decode(self, packed: bytes) -> str:
-        ids = np.frombuffer(packed, "<u4").tolist()
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+
+def token_bytes(vocabulary: str) -> dict[int, bytes]:
+    """The bytes of every token id, all that decoding needs."""
+    spec, table = json.loads(vocabulary), str.maketrans(_byte_letters())
+    pieces = {i: token.translate(table).encode("latin-1") for token, i in spec["model"]["vocab"].items()}
+    return pieces | {t["id"]: t["content"].encode() for t in spec.get("added_tokens", ())}
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None):
@@ -183,7 +184,8 @@ def encode(documents: DataFrame, vocabulary, text_column: str = "text", output:
     @arrow_udf("binary")
     def run(texts: pa.Array) -> pa.Array:
         coder = built_once(vocabulary, Coder)
-        return pa.array([coder.encode(t.decode()) for t in utf8(texts)], pa.binary())
+        parts = [pa.array([coder.encode(t.decode()) for t in rows], pa.binary()) for _, rows in slices(texts)]
+        return pa.concat_arrays(parts or [pa.array([], pa.binary())])
 
     return documents.withColumn(output, run.asNondeterministic()(text_column))
 
@@ -192,7 +194,9 @@ def decode(documents: DataFrame, vocabulary, tokens_column: str = "tokens", outp
     """Add the text of packed token ids; null ids give an empty text, unknown ids fail."""
     @arrow_udf("string")
     def run(tokens: pa.Array) -> pa.Array:
-        coder = built_once(vocabulary, Coder)
-        return pa.array([coder.decode(t or b"") for t in tokens.to_pylist()], pa.string())
+        piece = built_once(vocabulary, token_bytes).__getitem__
+        parts = [pa.array([b"".join(map(piece, np.frombuffer(t, "<u4").tolist())).decode("utf-8", "replace")
+                           for t in rows], pa.string()) for _, rows in slices(tokens)]
+        return pa.concat_arrays(parts or [pa.array([], pa.string())])
 
     return documents.withColumn(output, run.asNondeterministic()(tokens_column))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 _LOWER = bytes(range(256)).lower()
@@ -24,11 +25,11 @@ _built: dict[str, tuple] = {}
 
 def built_once(shared, build: Callable):
     """What ``build`` makes of a broadcast value; each Python worker makes it once and keeps the last."""
-    value, made = _built.get(build.__qualname__, (None, None))
-    if made is None or value is not shared.value:
-        made = build(shared.value)
-        _built[build.__qualname__] = (shared.value, made)
-    return made
+    name = build.__qualname__
+    if name not in _built or _built[name][0] is not shared.value:
+        _built.pop(name, None)  # frees the last one first
+        _built[name] = (shared.value, build(shared.value))
+    return _built[name][1]
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
@@ -64,15 +65,12 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, lis
     A longer text forms a run of its own, so memory follows the longest text
     and not the batch.
     """
-    rows = utf8(texts)
-    start = size = 0
-    for i, row in enumerate(rows):
-        if size and size + len(row) > limit:
-            yield start, rows[start:i]
-            start, size = i, 0
-        size += len(row)
-    if start < len(rows):
-        yield start, rows[start:]
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = done = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
+        yield start, utf8(texts.slice(start, end - start))
+        start, done = end, int(ends[end - 1])
 
 
 def word_hashes(rows: list[bytes], table: bytes, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
