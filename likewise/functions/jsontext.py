@@ -3,8 +3,9 @@
 Spark's JSON reader accepts a leading object and ignores what follows it, and
 by default it also accepts single quotes and NaN.  ``is_json_object`` is
 stricter: after trimming white space the text must be exactly one JSON object.
-It wraps the text in brackets and parses it as an array, which fails on any
-trailing content, and requires exactly one element that starts with ``{``.
+It parses an array of the text and a mark that the text cannot hold, and
+requires just these two elements: a bracket in the text that closed the array
+early would leave the mark out.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ def trimmed(text) -> Column:
 def is_json_object(text) -> Column:
     """True when the trimmed text is exactly one JSON object, false otherwise (never null)."""
     t = trimmed(text)
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", STRICT_JSON)
-    ok = t.startswith("{") & wrapped.isNotNull() & (F.size(wrapped) == 1)
+    mark = F.md5(t.cast("binary"))
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    ok = t.startswith("{") & (F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == mark)
     return F.coalesce(ok, F.lit(False))
 
 
