@@ -51,10 +51,12 @@ def common_grams(documents: DataFrame, text_column: str, k: int, most: int = COM
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [np.empty(0, np.uint64)] + [_grams(rows, k)[0] for _, rows in slices(batch.column(0))]
-            values, counts = np.unique(np.concatenate(grams), return_counts=True)
+            grams = np.concatenate([np.empty(0, np.uint64)] + [_grams(rows, k)[0] for _, rows in slices(batch.column(0))])
+            grams.sort()  # in place, as a batch holds millions
+            edges = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1], [True]))[:len(grams) + 1])
+            counts = np.diff(edges)
             kept = counts >= 4
-            yield pa.RecordBatch.from_pydict({"gram": values[kept].view(np.int64), "n": counts[kept]})
+            yield pa.RecordBatch.from_pydict({"gram": grams[edges[:-1][kept]].view(np.int64), "n": counts[kept]})
 
     found = (documents.select(text_column).mapInArrow(count, "gram bigint, n bigint").groupBy("gram")
              .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(most).toPandas())

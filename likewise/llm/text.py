@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _LOWER = bytes(range(256)).lower()
 LETTERS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in _LOWER)
 BLANKS = bytes(0x20 if c in b" \t\n\r\x0b\x0c" else c for c in _LOWER)
