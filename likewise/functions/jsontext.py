@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -23,6 +24,9 @@ STRICT_JSON = {
     "mode": "PERMISSIVE",
 }
 
+#: Text and signs up to a number outside strings, then the number if it has a fraction or an exponent.
+_FRACTION = r'\G((?:[^"0-9-]++|-?[0-9]++(?![.eE])|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9]++[.eE][0-9.eE+-]*+)'
+
 
 def trimmed(text) -> Column:
     """Strip surrounding white space (space, tab, line breaks, form feed)."""
@@ -44,8 +48,21 @@ def parse_object(text, schema: str) -> Column:
     String fields keep a JSON string as is and render any other JSON value
     (a number, say) as its JSON text; integer fields accept only integer
     numbers; missing keys and JSON nulls give null.
+
+    Spark writes 7.10 as 7.1, so a text that holds such numbers is read once
+    more with these in quotes.
     """
-    return F.from_json(trimmed(text), schema, STRICT_JSON)
+    t = trimmed(text)
+    exact = F.when(t.rlike(r":\s*-?[0-9]+[.eE]"),
+                   F.from_json(F.regexp_replace(t, _FRACTION, '$1"$2"'), schema, STRICT_JSON))
+    read = F.struct(F.from_json(t, schema, STRICT_JSON).alias("typed"), exact.alias("exact"))
+
+    def field(row: Column, name: str, is_text: bool) -> Column:
+        typed, number = row["typed"][name], row["exact"][name]
+        return F.when(number.rlike(r"^-?[0-9]+[.eE][0-9.eE+-]*$"), number).otherwise(typed) if is_text else typed
+
+    fields = [(f.name, isinstance(f.dataType, StringType)) for f in StructType.fromDDL(schema)]
+    return F.transform(F.array(read), lambda row: F.struct(*(field(row, *f).alias(f[0]) for f in fields)))[0]
 
 
 def object_has_key(text, key: str) -> Column:

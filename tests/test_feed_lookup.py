@@ -16,7 +16,7 @@ DATE_ONLY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 def python_object(text):
     try:
-        value = json.loads(text.strip(" \t\r\n\f\v"))
+        value = json.loads(text.strip(" \t\r\n\f\v"), parse_float=str)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -91,6 +91,18 @@ def test_odd_lines(spark):
     assert sorted(r.line_no for r in quarantined(feed).collect()) == [3, 4, 5, 6, 7, 9]
 
 
+def test_numbers_keep_their_text(spark):
+    from likewise.operators.feed import typed_reviews
+    # made-up feed lines with numbers where text is expected
+    lines = ['{"review_id":7.10,"user_id":1e3,"business_id":"7.10","stars":5,"text":"a: 2.50 \\" b"}',
+             '{"review_id":-0.50,"text":{"a":1.0},"stars":5.0}', '{"review_id":12,"user_id":1.5E-3,"stars":4}']
+    feed = spark.createDataFrame([("f", i, dt.datetime(2022, 2, 3), l) for i, l in enumerate(lines)],
+                                 "source_file string, line_no long, arrived_at timestamp, line string")
+    got = {r.line_no: (r.review_id, r.user_id, r.business_id, r.stars, r.text) for r in typed_reviews(feed).collect()}
+    assert got == {0: ("7.10", "1e3", "7.10", 5, 'a: 2.50 " b'), 1: ("-0.50", None, None, None, '{"a":1.0}'),
+                   2: ("12", "1.5E-3", None, 4, None)}
+
+
 def test_upsert_rules_and_idempotence(spark):
     from likewise.operators.feed import upsert_reviews
     t = dt.datetime
