@@ -61,29 +61,36 @@ def distinct_items(edges: DataFrame) -> DataFrame:
 
 def build_interactions(reviews: DataFrame, like_threshold: int = LIKE_THRESHOLD,
                        activity_threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
-    """Reviews to interactions in one plan: like filter, baskets, activity filter, unnest."""
+    """Reviews to interactions: the distinct liked pairs of users with enough likes.
+
+    The rows equal those of unnested active baskets, but no basket is built, so
+    a user with a large part of all likes never fills one task.
+    """
+    return _active_pairs(_liked_pairs(reviews, like_threshold), activity_threshold)
+
+
+def _liked_pairs(reviews: DataFrame, like_threshold: int) -> DataFrame:
+    """Distinct (user, business) likes with their number; a prolific user is spread over many tasks."""
     likes = positive_reviews(reviews, like_threshold)
-    return interactions(active_baskets(user_baskets(likes), activity_threshold))
+    return likes.groupBy("user_id", "business_id").agg(F.count("business_id").alias("n"))
 
 
-def _pairs_with_length(reviews: DataFrame, like_threshold: int) -> DataFrame:
-    """Distinct (user, business) likes, each carrying its user's like count.
+def _user_totals(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("user_id").agg(F.sum("n").alias("length"), F.count("business_id").alias("distinct_items"))
 
-    Likes are first combined per (user, business), which spreads a prolific
-    user over many tasks; the per-user count is then a window over the user's
-    distinct pairs, so no basket array is built and the reviews are scanned
-    once.
-    """
-    likes = positive_reviews(reviews, like_threshold).select("user_id", "business_id")
-    pairs = likes.groupBy("user_id", "business_id").agg(F.count("business_id").alias("n"))
-    return pairs.withColumn("length", F.sum("n").over(Window.partitionBy("user_id")))
+
+def _active_pairs(pairs: DataFrame, activity_threshold: int) -> DataFrame:
+    """Pairs of active users, by a semi-join that counts null as a user and can split a skewed one."""
+    active = (_user_totals(pairs).where(F.col("length") > activity_threshold)
+              .select(F.col("user_id").alias("_active")))
+    return (pairs.where(F.col("business_id").isNotNull())
+            .join(active, F.col("user_id").eqNullSafe(F.col("_active")), "left_semi")
+            .select("user_id", "business_id"))
 
 
 def _user_stats(pairs: DataFrame, activity_threshold: int) -> DataFrame:
-    per_user = pairs.groupBy("user_id").agg(
-        F.first("length").alias("length"), F.count("business_id").alias("distinct_items"))
     active = F.col("length") > activity_threshold
-    return per_user.agg(
+    return _user_totals(pairs).agg(
         F.count(F.lit(1)).alias("grouped_users"),
         F.coalesce(F.sum(F.when(active, F.col("distinct_items"))), F.lit(0)).cast("bigint").alias("interactions"),
         F.count_if(active).alias("users"),
@@ -93,8 +100,8 @@ def _user_stats(pairs: DataFrame, activity_threshold: int) -> DataFrame:
 def dataset_counts(reviews: DataFrame, like_threshold: int = LIKE_THRESHOLD,
                    activity_threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
     """One row: grouped users, interactions, active users and liked businesses, exactly."""
-    pairs = _pairs_with_length(reviews, like_threshold)
-    liked = pairs.where((F.col("length") > activity_threshold) & F.col("business_id").isNotNull())
+    pairs = _liked_pairs(reviews, like_threshold)
+    liked = _active_pairs(pairs, activity_threshold)
     businesses = liked.select("business_id").distinct().agg(F.count(F.lit(1)).alias("businesses"))
     return _one_row(_user_stats(pairs, activity_threshold), businesses)
 
@@ -109,9 +116,8 @@ def approx_dataset_counts(reviews: DataFrame, like_threshold: int = LIKE_THRESHO
     pairs, is a sketch per task merged into one; its relative standard error is
     ``relative_error``.  An empty input gives 0.
     """
-    pairs = _pairs_with_length(reviews, like_threshold)
-    liked = pairs.where((F.col("length") > activity_threshold) & F.col("business_id").isNotNull())
-    businesses = liked.agg(F.approx_count_distinct("business_id", relative_error).alias("businesses"))
+    pairs = _liked_pairs(reviews, like_threshold)
+    businesses = _active_pairs(pairs, activity_threshold).agg(F.approx_count_distinct("business_id", relative_error).alias("businesses"))
     return _one_row(_user_stats(pairs, activity_threshold), businesses)
 
 

@@ -26,6 +26,7 @@ def test_odd_tables(spark, data_root):
     import os
     root = os.path.join(data_root, "odd")
     assert_same(J.user_baskets(spark, root), root, J.USER_BASKETS_SQL)
+    assert_same(J.interactions(spark, root), root, J.INTERACTIONS_SQL)
     assert_same(J.dataset_counts(spark, root), root, J.DATASET_COUNTS_SQL)
 
 
