@@ -31,6 +31,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly under a folder; none where it does not exist."""
+    fs, hpath = _fs_and_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a clear message when an input artifact is missing."""
     if not path_exists(spark, path):

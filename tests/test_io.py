@@ -93,6 +93,22 @@ def test_refresh_publishes_three_tables_together(spark, sf001, workdir):
     assert table_store.read(spark, store, "data").count() == out.count()
 
 
+def test_readers_see_one_whole_publication(spark, workdir, monkeypatch):
+    from likewise.sources import table_store
+    store, seen = os.path.join(workdir, "switched"), []
+    rename = table_store.rename_path
+
+    def look_first(*args):
+        seen.append(table_store.read_manifest(spark, store))
+        return rename(*args)
+
+    monkeypatch.setattr(table_store, "rename_path", look_first)
+    first = table_store.publish({"a": spark.range(1), "b": spark.range(1)}, store)
+    second = table_store.publish({"a": spark.range(2), "b": spark.range(2)}, store)
+    assert seen == [{}, first] and table_store.read_manifest(spark, store) == second
+    assert table_store.read(spark, store, "b").count() == 2
+
+
 def test_review_json_reader_variations(spark, workdir):
     from likewise.sources.reviews import read_reviews_json
     # made-up JSON lines: one per documented variation of the raw input
