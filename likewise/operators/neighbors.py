@@ -37,15 +37,14 @@ from ..session import cut_lineage
 DEFAULT_K = 5
 ROUND_DIGITS = 9
 ANGLE_SLACK = 1e-6
-MAX_CELLS = 4096
-KMEANS_SAMPLE = 200_000
+TRAINED_PER_CELL = 64
 
 
 @dataclass
 class CellIndex:
     """Cell assignment of every business plus the per-cell geometry."""
 
-    members: DataFrame          # business_id, embedding, unit, cell, sims (nonzero vectors)
+    members: DataFrame          # business_id, embedding, norm, unit, cell, centroid_cosine (nonzero vectors)
     zeros: DataFrame            # business_id of all-zero vectors
     zero_ids: list              # k+1 smallest ids of all-zero vectors
     first_ids: list             # k+1 smallest ids overall
@@ -86,10 +85,11 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
     """Assign every nonzero vector to its nearest cosine k-means cell.
 
     ``vectors`` holds ``business_id, embedding``.  The centroids are fitted
-    with MLlib on a sample of at most ``KMEANS_SAMPLE`` vectors, from random
-    starting points and a few iterations: the cells only steer the search, so
-    rough cells cost some speed, never exactness.  The cell count defaults to
-    about the square root of the number of vectors.
+    with MLlib from random starting points and a few iterations: the cells only
+    steer the search, so rough cells cost some speed, never exactness.  The cell
+    count defaults to about the square root of the number of vectors.  Fitting
+    takes about ``TRAINED_PER_CELL`` vectors for each cell, so it grows with
+    the data; every vector is then indexed.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -107,16 +107,16 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
     first_ids = [r[0] for r in items.select("business_id").orderBy("business_id").limit(k + 1).collect()]
     if n_nonzero == 0:
         empty = nonzero.select("business_id", "embedding", "norm", "unit", F.lit(0).alias("cell"),
-                               F.array().cast("array<double>").alias("sims"))
+                               F.lit(0.0).alias("centroid_cosine"))
         return CellIndex(empty, zeros.select("business_id"), zero_ids, first_ids, [], [], businesses, k)
     n_cells = cells or max(1, int(round(math.sqrt(n_nonzero))))
-    n_cells = max(1, min(n_cells, n_nonzero, MAX_CELLS))
+    n_cells = max(1, min(n_cells, n_nonzero))
     if n_cells == 1:
         centroids = [_mean_direction(nonzero)]
     else:
         train = nonzero
-        if n_nonzero > KMEANS_SAMPLE:
-            train = nonzero.sample(False, KMEANS_SAMPLE / n_nonzero, seed)
+        if n_nonzero > 2 * TRAINED_PER_CELL * n_cells:
+            train = nonzero.sample(False, TRAINED_PER_CELL * n_cells / n_nonzero, seed)
         model = KMeans(k=n_cells, seed=seed, maxIter=max_iter, distanceMeasure="cosine",
                        initMode="random", featuresCol="features").fit(train.select(array_to_vector("unit").alias("features")))
         centroids = []
@@ -124,14 +124,10 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
             length = math.sqrt(float(sum(x * x for x in c)))
             if length > 0:
                 centroids.append([float(x) / length for x in c])
-    cent = _array_literal(centroids)
-    sims = F.transform(cent, lambda c: dot(c, F.col("unit")))
-    top = F.array_max("sims")
-    members = (nonzero.withColumn("sims", sims)
-               .withColumn("cell", (F.array_position("sims", top) - 1).cast("int")))
-    members = cut_lineage(members)
-    angle = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.element_at("sims", F.col("cell") + 1))))
-    radius_rows = members.groupBy("cell").agg(F.max(angle).alias("r")).collect()
+    members = cut_lineage(nonzero.withColumn("_near", F.array_min(_cell_distances(centroids))).select(
+        "business_id", "embedding", "norm", "unit", F.col("_near.cell").alias("cell"),
+        (-F.col("_near.opposite")).alias("centroid_cosine")))
+    radius_rows = members.groupBy("cell").agg(F.max(_angle(F.col("centroid_cosine"))).alias("r")).collect()
     radii = [0.0] * len(centroids)
     for row in radius_rows:
         radii[int(row["cell"])] = float(row["r"])
@@ -139,6 +135,16 @@ def build_index(vectors: DataFrame, k: int = DEFAULT_K, cells: int | None = None
                      businesses, k, len(centroids[0]))
 
 
+def _cell_distances(centroids: list) -> F.Column:
+    """Per cell its negated cosine to ``unit`` and its number; the nearest cell is the smallest."""
+    return F.transform(_array_literal(centroids), lambda c, i: F.struct(
+        (-dot(c, F.col("unit"))).alias("opposite"), i.cast("int").alias("cell")))
+
+
+def _angle(cosine: F.Column) -> F.Column:
+    return F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cosine)))
+
+
 def _mean_direction(unit_vectors: DataFrame) -> list:
     """The normalised sum of unit vectors (a single cell's centroid)."""
     width = len(unit_vectors.select("unit").first()["unit"])
@@ -154,18 +160,10 @@ def index_table(index: CellIndex) -> DataFrame:
     """The index as a table: each business's cell, its cosine to the centroid and the cell radius."""
     radii = _array_literal(index.radii) if index.radii else F.array().cast("array<double>")
     return index.members.select(
-        "business_id", "cell",
-        F.element_at("sims", F.col("cell") + 1).alias("centroid_cosine"),
+        "business_id", "cell", "centroid_cosine",
         F.element_at(radii, F.col("cell") + 1).alias("cell_radius"))
 
 
-def _probe_order(index: CellIndex) -> F.Column:
-    """Cells ordered by decreasing centroid similarity, as an array of cell ids."""
-    ranked = F.array_sort(F.transform(
-        F.col("sims"), lambda s, i: F.struct((-s).alias("d"), i.alias("c"))))
-    return F.transform(ranked, lambda x: x["c"])
-
-
 def _compare(queries: DataFrame, index: CellIndex) -> DataFrame:
     """Join (query, cell) rows with that cell's members and compute exact cosines."""
     members = index.members.select(
@@ -203,34 +201,43 @@ def _union_all(frames):
 
 
 def search(index: CellIndex, probes: int, exact: bool) -> DataFrame:
-    """k nearest neighbours of every business: ``business_id, rank, neighbor_id, cosine``."""
+    """k nearest neighbours of every business: ``business_id, rank, neighbor_id, cosine``.
+
+    Each business first looks into its ``probes`` nearest cells.  An exact search
+    then visits every other cell that may hold a better neighbour; otherwise
+    only businesses whose cells held fewer than k others look further.
+    """
     k = index.k
     spark = index.members.sparkSession
     n_cells = index.cells
     probes = max(1, min(probes, n_cells)) if n_cells else 0
     queries = index.members.select("business_id", F.col("embedding").alias("_q"), F.col("norm").alias("_nq"),
-                                   "sims", _probe_order(index).alias("_order"))
+                                   "unit")
+    ranked = F.array_sort(_cell_distances(index.centroids)) if n_cells else None
     parts = []
     if n_cells:
         first = queries.select("business_id", "_q", "_nq",
-                               F.explode(F.slice("_order", 1, probes)).alias("_cell"))
+                               F.explode(F.slice(ranked, 1, probes)["cell"]).alias("_cell"))
         parts.append(_compare(first, index))
     parts.append(_constant_candidates(queries, index.zero_ids))
     nonzero_top = _top_k(_union_all(parts), k) if any(p is not None for p in parts) else None
-    if exact and n_cells and probes < n_cells and nonzero_top is not None:
+    if n_cells and probes < n_cells:
         nonzero_top = cut_lineage(nonzero_top)
         kth = nonzero_top.groupBy("business_id").agg(
             F.count(F.lit(1)).alias("_found"), F.min(_rounded(F.col("cosine"))).alias("_kth"))
         tau = F.when(F.col("_found") >= k, F.col("_kth")).otherwise(F.lit(-2.0))
         radii = _array_literal(index.radii)
-        rest = (queries.join(kth, "business_id", "left")
-                .withColumn("_tau", F.coalesce(tau, F.lit(-2.0)))
-                .select("business_id", "_q", "_nq", "sims", "_tau",
-                        F.explode(F.slice("_order", probes + 1, n_cells)).alias("_cell")))
-        theta = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.element_at("sims", F.col("_cell") + 1))))
-        gap = F.greatest(F.lit(0.0), theta - F.element_at(radii, F.col("_cell") + 1) - F.lit(ANGLE_SLACK))
-        bound = F.cos(gap) + F.lit(1e-9)
-        rest = rest.where(_rounded(bound) >= F.col("_tau")).select("business_id", "_q", "_nq", "_cell")
+
+        def may_improve(near: F.Column) -> F.Column:
+            reach = F.element_at(radii, near["cell"] + 1) + F.lit(ANGLE_SLACK)
+            bound = F.cos(F.greatest(F.lit(0.0), _angle(-near["opposite"]) - reach)) + F.lit(1e-9)
+            return _rounded(bound) >= F.col("_tau")
+
+        searching = queries.join(kth, "business_id", "left").withColumn("_tau", F.coalesce(tau, F.lit(-2.0)))
+        if not exact:
+            searching = searching.where(F.coalesce("_found", F.lit(0)) < min(k, index.businesses - 1))
+        further = F.filter(F.slice(ranked, probes + 1, n_cells), may_improve)
+        rest = searching.select("business_id", "_q", "_nq", F.explode(further["cell"]).alias("_cell"))
         nonzero_top = _top_k(nonzero_top.select("business_id", "neighbor_id", "cosine")
                              .unionByName(_compare(rest, index)), k)
     zero_queries = None

@@ -60,6 +60,14 @@ def test_exact_search_equals_brute_force_on_random_vectors(spark, cells, seed):
     assert got == brute_force(rows, 5)
 
 
+def test_approximate_lists_are_full(spark):
+    # made-up vectors: small groups far apart, so that one cell holds fewer than k others
+    rows = [(f"{g}{i}", [float(g == d) + i / 100 for d in range(6)]) for g in range(6) for i in range(2)]
+    rows += [(f"wide{i}", [float(i + 1)] * 6) for i in range(3)]
+    found = N.knn_approx(_vectors(spark, rows), k=5, cells=6, probes=1).groupBy("business_id").count().collect()
+    assert {r.business_id: r["count"] for r in found} == {i: 5 for i, _ in rows}
+
+
 def test_approx_recall_high(spark, sf001):
     row = J.ann_recall(spark, sf001).first()
     assert row.mean_recall >= 0.9
