@@ -19,15 +19,17 @@ MISSING_SUFFIX = " does not exist"
 NULL_ID_TEXT = "None"
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, within_watermark: bool = False) -> DataFrame:
     """``request_id, received_at, valid, has_key, business_id`` for each logged request.
 
     A request id is answered once, whenever it appears again (as a logged
     copy or a later re-send).  ``business_id`` is the string value as is, a
     number as its JSON text, and null when missing, null or the body is not
-    exactly one JSON object.
+    exactly one JSON object.  ``within_watermark`` lets a stream forget an id
+    once the delay of its watermark has passed.
     """
-    once = requests.dropDuplicates(["request_id"])
+    once = (requests.dropDuplicatesWithinWatermark(["request_id"]) if within_watermark
+            else requests.dropDuplicates(["request_id"]))
     valid = is_json_object(F.col("body"))
     field = parse_object(F.col("body"), "business_id string")["business_id"]
     return once.select(

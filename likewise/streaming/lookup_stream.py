@@ -29,7 +29,7 @@ def start_lookup_stream(spark: SparkSession, source: str, neighbor_lists: DataFr
     requests = reader.parquet(source)
     if dedupe_delay:
         requests = requests.withWatermark("received_at", dedupe_delay)
-    parsed = parse_requests(requests)
+    parsed = parse_requests(requests, within_watermark=dedupe_delay is not None)
     answers = respond(parsed.where(F.col("valid")), snapshot)
     rejected = parsed.where(~F.col("valid")).select("request_id", "received_at")
     queries = []
