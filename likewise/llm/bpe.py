@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from .text import built_once, slices
+from .text import built_once, slices, small_batches
 
 CACHED_WORDS = 250_000
 CACHED_PAIRS = 400_000
@@ -187,7 +187,7 @@ def encode(documents: DataFrame, vocabulary, text_column: str = "text", output:
         parts = [pa.array([coder.encode(t.decode()) for t in rows], pa.binary()) for _, rows in slices(texts)]
         return pa.concat_arrays(parts or [pa.array([], pa.binary())])
 
-    return documents.withColumn(output, run.asNondeterministic()(text_column))
+    return small_batches(documents).withColumn(output, run.asNondeterministic()(text_column))
 
 
 def decode(documents: DataFrame, vocabulary, tokens_column: str = "tokens", output: str = "decoded") -> DataFrame:
@@ -199,4 +199,4 @@ def decode(documents: DataFrame, vocabulary, tokens_column: str = "tokens", outp
                            for t in rows], pa.string()) for _, rows in slices(tokens)]
         return pa.concat_arrays(parts or [pa.array([], pa.string())])
 
-    return documents.withColumn(output, run.asNondeterministic()(tokens_column))
+    return small_batches(documents).withColumn(output, run.asNondeterministic()(tokens_column))

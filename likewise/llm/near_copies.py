@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .components import Forest, components
-from .text import BLANKS, shingle_hashes, slices, word_hashes
+from .text import BLANKS, shingle_hashes, slices, small_batches, word_hashes
 
 COMMON = 1 << 16
 PAIRED = 128
@@ -219,7 +219,7 @@ def group_near_copies(documents: DataFrame, id_column: str = "doc_id", text_colu
     links reach.  Rows that repeat an id count as one document, and all are
     returned; rows with a null id are returned with a null component.
     """
-    common = common_grams(documents, text_column, k)
+    common = common_grams(small_batches(documents), text_column, k)
     sets = cut_lineage(_sets(documents, id_column, text_column, k, share, common))
     whole = ("n", "one", "two")
     classes = cut_lineage(sets.where("n > 0 and id is not null").groupBy(*whole).agg(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .components import components
-from .text import BLANKS, mix, shingle_hashes, slices, word_hashes
+from .text import BLANKS, mix, shingle_hashes, slices, small_batches, word_hashes
 
 WORDS = 32
 REACH = 19
@@ -115,7 +115,7 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: s
     rows with a null id are left out.  Rows that repeat an id with equal text
     count once.  Ids must stay below 2**41 and texts below four million words.
     """
-    texts = documents.select(F.col(id_column).cast("bigint").alias("id"),
+    texts = small_batches(documents).select(F.col(id_column).cast("bigint").alias("id"),
                              F.col(text_column).alias("text")).where("id is not null and text is not null")
     keys = _paragraph_keys(texts)
     met = cut_lineage(keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))

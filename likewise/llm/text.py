@@ -12,7 +12,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 18
 _LOWER = bytes(range(256)).lower()
 LETTERS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in _LOWER)
@@ -23,6 +25,16 @@ _powers: dict[str, np.ndarray] = {}
 _built: dict[str, tuple] = {}
 
 
+def small_batches(documents: DataFrame) -> DataFrame:
+    """The same rows; from now on the session hands Python at most ``BATCH_BYTES`` and one row at a time.
+
+    Spark's default of 64 MB is held several times over in each Python worker
+    and its executor, which long texts would fill.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return documents
+
+
 def built_once(shared, build: Callable):
     """What ``build`` makes of a broadcast value; each Python worker makes it once and keeps the last."""
     name = build.__qualname__
