@@ -35,7 +35,8 @@ COMMON = 1 << 16
 PAIRED = 128
 BLOCK = 1024
 BROADCAST_ROWS = 4_000_000
-_COLUMNS = 4096
+_COLUMNS = 2048
+_VALUES = 1 << 19
 
 
 def _grams(rows: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,30 +127,41 @@ def _candidates(classes: DataFrame, share: tuple[int, int]) -> DataFrame:
 
 
 def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Overlap counts of two blocks of sets, as products of their incidence matrices."""
-    values = np.concatenate([*a, *b])
-    names, column, counts = np.unique(values, return_inverse=True, return_counts=True)
-    shared = np.flatnonzero(counts > 1)
-    place = np.full(len(names), -1)
-    place[shared] = np.arange(len(shared))
+    """Overlap counts of two blocks of sorted sets, as products of their incidence matrices.
+
+    Columns are taken by ranges of hashes, so that memory does not follow the
+    length of the texts.
+    """
+    sets = [*a, *b]
+    ranges = sum(map(len, sets)) // _VALUES + 1
+    bounds = np.array([(i << 64) // ranges - (1 << 63) for i in range(1, ranges)], np.int64)
+    cuts = [[0, *np.searchsorted(s, bounds).tolist(), len(s)] for s in sets]
+    total = np.zeros((len(a), len(b)), np.float32)
+    for i in range(ranges):
+        _add_overlaps(total, [s[cut[i]:cut[i + 1]] for s, cut in zip(sets, cuts)])
+    return total.astype(np.int64)
+
+
+def _add_overlaps(total: np.ndarray, sets: list[np.ndarray]) -> None:
+    names, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    place = np.where(shared, np.cumsum(shared) - 1, -1)
     column = place[column]
-    row = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in [*a, *b]])
-    row, column = row[column >= 0], column[column >= 0]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[column >= 0]
+    column = column[column >= 0]
     order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    total = np.zeros((len(a), len(b)), np.float32)
-    for start in range(0, len(shared), _COLUMNS):
+    row, column, width = row[order], column[order], int(shared.sum())
+    for start in range(0, width, _COLUMNS):
         low, high = np.searchsorted(column, (start, start + _COLUMNS))
-        incidence = np.zeros((len(a) + len(b), min(_COLUMNS, len(shared) - start)), np.float32)
+        incidence = np.zeros((len(sets), min(_COLUMNS, width - start)), np.float32)
         incidence[row[low:high], column[low:high] - start] = 1
-        total += incidence[:len(a)] @ incidence[len(a):].T
-    return total.astype(np.int64)
+        total += incidence[:len(total)] @ incidence[len(total):].T
 
 
 def _linked(rows: list[tuple], share: tuple[int, int]) -> list[tuple[int, int]]:
     """Links that join what one pair of blocks holds, none of them superfluous."""
-    left = [(i, np.array(s)) for i, part, s in rows if part == 0]
-    right = [(i, np.array(s)) for i, part, s in rows if part == 1] or left
+    left = [(i, s) for i, part, s in rows if part == 0]
+    right = [(i, s) for i, part, s in rows if part == 1] or left
     forest = Forest()
     counts = overlaps([s for _, s in left], [s for _, s in right])
     sizes = [np.array([len(s) for _, s in side]) for side in (left, right)]
@@ -170,7 +182,7 @@ def _verified(documents: DataFrame, clusters: DataFrame, id_column: str, text_co
         for batch in batches:
             for start, rows in slices(batch.column("text")):
                 values, offsets = _grams(rows, k)
-                lists = pa.array([np.unique(values[a:b]).view(np.int64) for a, b in zip(offsets, offsets[1:])],
+                lists = pa.array([np.unique(values[a:b].view(np.int64)) for a, b in zip(offsets, offsets[1:])],
                                  pa.list_(pa.int64()))
                 kept = [batch.column(c).slice(start, len(rows)) for c in ("id", "component", "blocks")]
                 yield pa.RecordBatch.from_arrays([*kept, lists], names=["id", "component", "blocks", "grams"])
