@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .components import Forest, components
-from .text import BLANKS, shingle_hashes, slices, small_batches, word_hashes
+from .text import BLANKS, forget_built, shingle_hashes, slices, small_batches, word_hashes
 
 COMMON = 1 << 16
 PAIRED = 128
@@ -51,6 +51,7 @@ def common_grams(documents: DataFrame, text_column: str, k: int, most: int = COM
     not depend on it, and its length is fixed.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_built()
         for batch in batches:
             grams = np.concatenate([np.empty(0, np.uint64)] + [_grams(rows, k)[0] for _, rows in slices(batch.column(0))])
             grams.sort()  # in place, as a batch holds millions
@@ -166,8 +167,9 @@ def _linked(rows: list[tuple], share: tuple[int, int]) -> list[tuple[int, int]]:
     counts = overlaps([s for _, s in left], [s for _, s in right])
     sizes = [np.array([len(s) for _, s in side]) for side in (left, right)]
     similar = share[1] * counts >= share[0] * (sizes[0][:, None] + sizes[1] - counts)
-    for i, j in zip(*(x.tolist() for x in np.nonzero(similar))):
-        forest.join(left[i][0], right[j][0])
+    for (i, _), line in zip(left, similar):
+        for j in np.flatnonzero(line).tolist():
+            forest.join(i, right[j][0])
     return forest.links()
 
 
@@ -196,6 +198,7 @@ def _verified(documents: DataFrame, clusters: DataFrame, id_column: str, text_co
                       (F.col("own") > F.col("other")).cast("int").alias("part"), "grams"))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_built()
         rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() if c < 5 else _arrays(batch.column(c))
                                                       for c in range(6))))
         found = []

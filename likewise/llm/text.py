@@ -44,6 +44,11 @@ def built_once(shared, build: Callable):
     return _built[name][1]
 
 
+def forget_built() -> None:
+    """Free what another operator built in this Python worker, which Spark uses again."""
+    _built.clear()
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts as UTF-8 bytes; null counts as empty."""
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
