@@ -84,7 +84,7 @@ def _paragraph_keys(documents: DataFrame) -> DataFrame:
 
 
 def _paragraph_grams(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The n-gram sets of chosen paragraphs, from a second look at their documents."""
+    """The n-gram sets of chosen paragraphs, as 32-bit hashes, from a second look at their documents."""
     starts = cut_lineage(wanted.groupBy(_document("node").alias("id"))
                          .agg(F.collect_set("node").alias("nodes")))
     chosen = F.broadcast(starts) if wanted.count() <= BROADCAST_ROWS else starts
@@ -94,14 +94,15 @@ def _paragraph_grams(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             nodes = batch.column("nodes").to_pylist()
             for start, rows in slices(batch.column("text")):
                 grams, offsets = _grams(rows)
-                out = [(n, np.unique(grams[at:at + WORDS - GRAM + 1]).view(np.int64))
+                short = (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                out = [(n, np.unique(short[at:at + WORDS - GRAM + 1]))
                        for i, offset in enumerate(offsets[:-1].tolist()) for n in nodes[start + i]
                        for at in [offset + (n & ((1 << START_BITS) - 1))]]
                 yield pa.RecordBatch.from_pydict({"node": pa.array([n for n, _ in out], pa.int64()),
-                                                  "grams": pa.array([g for _, g in out], pa.list_(pa.int64()))})
+                                                  "grams": pa.array([g for _, g in out], pa.list_(pa.int32()))})
 
     return (documents.join(chosen, "id").select("text", "nodes")
-            .mapInArrow(run, "node bigint, grams array<bigint>"))
+            .mapInArrow(run, "node bigint, grams array<int>"))
 
 
 def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
