@@ -28,7 +28,7 @@ WHERE r.valid
 """
 
 LOOKUP_REJECTED_SQL = f"""
-SELECT request_id, received_at FROM ({REQUEST_PARSE_SQL}) WHERE NOT valid
+SELECT DISTINCT request_id, received_at, body FROM lookup_requests WHERE NOT coalesce({_VALID}, false)
 """
 
 RESPONSE_JSON_SQL = f"""

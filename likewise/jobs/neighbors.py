@@ -86,6 +86,11 @@ def ann_recall(spark: SparkSession, root: str, k: int = N.DEFAULT_K, cells: int
              F.col("businesses").cast("bigint"), "mean_recall", "min_recall")
 
 
+def neighbor_publish_exact(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Five exact nearest neighbours per business, written as an artifact of their own."""
+    return publish_neighbors(_targets(spark, root), path or scratch_path(spark, "neighbors-exact"), exact=True)
+
+
 def neighbor_publish(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Five approximate nearest neighbours per business, written as the lookup artifact."""
     target = path or scratch_path(spark, "neighbors")

@@ -19,14 +19,14 @@ MISSING_SUFFIX = " does not exist"
 NULL_ID_TEXT = "None"
 
 
-def parse_requests(requests: DataFrame, within_watermark: bool = False) -> DataFrame:
+def parse_requests(requests: DataFrame, within_watermark: bool = False, keep_body: bool = False) -> DataFrame:
     """``request_id, received_at, valid, has_key, business_id`` for each logged request.
 
     A request id is answered once, whenever it appears again (as a logged
     copy or a later re-send).  ``business_id`` is the string value as is, a
     number as its JSON text, and null when missing, null or the body is not
     exactly one JSON object.  ``within_watermark`` lets a stream forget an id
-    once the delay of its watermark has passed.
+    once the delay of its watermark has passed.  ``keep_body`` adds the raw body.
     """
     once = (requests.dropDuplicatesWithinWatermark(["request_id"]) if within_watermark
             else requests.dropDuplicates(["request_id"]))
@@ -35,7 +35,7 @@ def parse_requests(requests: DataFrame, within_watermark: bool = False) -> DataF
     return once.select(
         "request_id", "received_at", valid.alias("valid"),
         (valid & object_has_key(F.col("body"), "business_id")).alias("has_key"),
-        F.when(valid, field).alias("business_id"))
+        F.when(valid, field).alias("business_id"), *(["body"] if keep_body else []))
 
 
 def respond(parsed: DataFrame, neighbor_lists: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def respond(parsed: DataFrame, neighbor_lists: DataFrame) -> DataFrame:
 
 def lookup(requests: DataFrame, neighbor_lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Responses to requests with a JSON-object body, and the rejected requests."""
-    parsed = parse_requests(requests)
-    rejected = parsed.where(~F.col("valid")).select("request_id", "received_at")
+    parsed = parse_requests(requests, keep_body=True)
+    rejected = parsed.where(~F.col("valid")).select("request_id", "received_at", "body")
     return respond(parsed.where(F.col("valid")), neighbor_lists), rejected
 
 

@@ -11,6 +11,7 @@ step, so a lost executor never forces a replay of earlier steps.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -94,7 +95,9 @@ def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs:
     """Train for ``epochs`` epochs, validating after each, keeping the best by validation loss.
 
     With ``state_dir`` every finished epoch is saved there (parameters, head,
-    metrics so far), and a rerun resumes after the last saved epoch.
+    metrics so far), and a rerun resumes after the last saved epoch.  Each
+    attempt to save has a folder of its own, named in the epoch's metrics file,
+    so what a stopped save leaves behind is never read and never in the way.
     """
     spark = params.sparkSession
     n_train = data.split.batches("train", data.batch_size)
@@ -109,15 +112,16 @@ def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs:
             f"batch size {data.batch_size}")
     steps = max(1, min(steps_per_epoch or n_train, n_train))
     history: list[dict] = []
-    best_params, best_head, best_epoch, best_loss = params, head, None, None
+    best_params, best_head, best_epoch, best_loss, best_model = params, head, None, None, None
     wait, start = 0, 0
     resumed = _latest_state(spark, state_dir, epochs)
     if resumed is not None:
         saved = json.loads(read_text_file(spark, f"{_state_path(state_dir, resumed)}/metrics.json"))
         history, best_epoch, best_loss, wait = saved["history"], saved["best_epoch"], saved["best_loss"], saved["wait"]
-        params, head, _ = model_store.load_model(spark, f"{_state_path(state_dir, resumed)}/model")
+        params, head, _ = model_store.load_model(spark, f"{state_dir}/{saved['model']}")
         if best_epoch is not None:
-            best_params, best_head, _ = model_store.load_model(spark, f"{_state_path(state_dir, best_epoch)}/model")
+            best_model = saved["best_model"]
+            best_params, best_head, _ = model_store.load_model(spark, f"{state_dir}/{best_model}")
         start = resumed + 1
         if saved.get("stopped"):
             start = epochs
@@ -151,11 +155,12 @@ def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs:
         record["stopped"] = stopped
         history.append(record)
         if state_dir:
-            base = _state_path(state_dir, epoch)
-            model_store.save_model(params, head, f"{base}/model")
-            write_text_file(spark, f"{base}/metrics.json", json.dumps(
-                {"history": history, "best_epoch": best_epoch, "best_loss": best_loss, "wait": wait,
-                 "stopped": stopped}))
+            model = f"models/{epoch:05d}-{uuid.uuid4().hex[:8]}"
+            model_store.save_model(params, head, f"{state_dir}/{model}")
+            best_model = model if improved else best_model
+            write_text_file(spark, f"{_state_path(state_dir, epoch)}/metrics.json", json.dumps(
+                {"history": history, "best_epoch": best_epoch, "best_loss": best_loss, "best_model": best_model,
+                 "model": model, "wait": wait, "stopped": stopped}))
         if stopped:
             break
     metrics = spark.createDataFrame(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.jsontext import is_json_object
+
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "date", "text"]
 
 # The declared review schema: six nullable fields, never inferred.
@@ -35,6 +37,12 @@ def read_reviews_json(spark: SparkSession, path: str, stars_as_double: bool = Fa
     return spark.read.schema(schema).option("timeZone", "UTC").json(path)
 
 
+def read_review_objects(spark: SparkSession, path: str) -> DataFrame:
+    """The reviews of JSON Lines files, without the lines that are not exactly one JSON object."""
+    lines = spark.read.text(path).where(is_json_object("value"))
+    return lines.select(F.from_json("value", REVIEW_SCHEMA, {"timeZone": "UTC"}).alias("review")).select("review.*")
+
+
 def conform_reviews(df: DataFrame) -> DataFrame:
     """Project a review table onto the declared schema (names, order and types)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields])

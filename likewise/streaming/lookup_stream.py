@@ -29,9 +29,9 @@ def start_lookup_stream(spark: SparkSession, source: str, neighbor_lists: DataFr
     requests = reader.parquet(source)
     if dedupe_delay:
         requests = requests.withWatermark("received_at", dedupe_delay)
-    parsed = parse_requests(requests, within_watermark=dedupe_delay is not None)
+    parsed = parse_requests(requests, within_watermark=dedupe_delay is not None, keep_body=True)
     answers = respond(parsed.where(F.col("valid")), snapshot)
-    rejected = parsed.where(~F.col("valid")).select("request_id", "received_at")
+    rejected = parsed.where(~F.col("valid")).select("request_id", "received_at", "body")
     queries = []
     for name, frame in (("responses", answers), ("rejected", rejected)):
         writer = (frame.writeStream.format("parquet").outputMode("append")

@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -128,3 +129,15 @@ def test_review_json_reader_variations(spark, workdir):
     assert None in rows
     as_double = {r.review_id: r.stars for r in read_reviews_json(spark, path, stars_as_double=True).collect()}
     assert as_double["r3"] == 5.0 and as_double["r4"] is None
+
+
+def test_review_files_etl_skips_what_is_not_an_object(spark, workdir):
+    from likewise.jobs.io import review_files_etl
+    # made-up JSON lines: six likes of one user, then lines that are no review
+    lines = [json.dumps({"review_id": f"r{i}", "user_id": "u 1 ", "business_id": f"b{i % 3}", "stars": 5,
+                         "date": None, "text": "a\nb \"c\" \u2028"}) for i in range(6)]
+    lines += ["[" + lines[0].replace("b0", "x") + "]", lines[0].replace("b0", "y") + " {}", lines[0][:-2], "", "7"]
+    with open(os.path.join(workdir, "reviews.json"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    rows = review_files_etl(spark, workdir).orderBy("business_id").collect()
+    assert [tuple(r) for r in rows] == [("u 1 ", "b0"), ("u 1 ", "b1"), ("u 1 ", "b2")]

@@ -49,6 +49,24 @@ def test_resume_continues_after_last_saved_epoch(planted, workdir):
     assert [pytest.approx(x, rel=1e-9) for x in b[2]] == list(c[2])
 
 
+def test_resume_after_a_save_cut_off_midway(planted, workdir, monkeypatch):
+    state = os.path.join(workdir, "state")
+    params, head = T.fresh_model(planted, 5, 7)
+    write = T.write_text_file
+
+    def stop_at_second_epoch(spark, path, content):
+        if "epoch=00001" in path:
+            raise InterruptedError
+        write(spark, path, content)
+
+    monkeypatch.setattr(T, "write_text_file", stop_at_second_epoch)
+    with pytest.raises(InterruptedError):
+        T.fit(planted, params, head, 5, epochs=2, steps_per_epoch=1, seed=7, state_dir=state)
+    monkeypatch.setattr(T, "write_text_file", write)
+    resumed = T.fit(planted, params, head, 5, epochs=2, steps_per_epoch=1, seed=7, state_dir=state)
+    assert [m.epoch for m in resumed.metrics.orderBy("epoch").collect()] == [0, 1]
+
+
 def test_empty_split_is_rejected(spark, sf001):
     from likewise.jobs import common
     data = T.prepare(common.reviews(spark, sf001), 100)
