@@ -20,6 +20,12 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_tables(spark, data_root, job, sql):
+    root = os.path.join(data_root, "odd")
+    assert_same(job(spark, root), root, sql)
+
+
 def _reviews(spark, rows):
     rows = [(f"r{i}", user, business, stars, datetime(2020, 1, day) if day else None, "")
             for i, (user, business, stars, day) in enumerate(rows)]
