@@ -49,8 +49,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]+", least=24),
 )
+_KEY_NAME = r"(?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+#: What may stand between the lines of a key: white space, quotes and comment signs, or written-out line ends.
+_KEY_GAP = r"""(?:[\s"'>#*|,;]|\\+[nrt])*+"""
+#: A key reaches to its END line.  Without one it is its headers and the base64 lines that follow.
+_KEY = (rf"-----BEGIN {_KEY_NAME}(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_NAME}"
+        rf"|(?:{_KEY_GAP}[A-Z][A-Za-z-]*+:(?:(?![A-Za-z0-9+/=]{{40}})[^\n\\])*+)*+"
+        rf"(?:{_KEY_GAP}[A-Za-z0-9+/]{{16,}}+=*+)++(?:(?<!=){_KEY_GAP}[A-Za-z0-9+/]++=*+)?(?:{_KEY_GAP}=[A-Za-z0-9+/]{{4}})?|)")
 TOKEN_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", _KEY),
     Rule("github", r"(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{50,})"),
     Rule("gitlab", r"glpat-[A-Za-z0-9_-]{20,}"),
     Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),

@@ -83,6 +83,27 @@ def test_secrets_equal_plain_expressions(spark):
     assert {r.doc_id: r.m for r in masked}[5] == "é [secret] x" and masked[0].m is None and masked[1].m == ""
 
 
+def test_no_part_of_a_private_key_survives_masking(spark):
+    # made-up keys
+    lines = [hashlib.sha512(bytes([i])).hexdigest()[:64].replace("0", "+").replace("a", "Q") for i in range(5)] + ["Zm9vYmE="]
+    body = "\n".join(lines)
+    named = "-----{} RSA PRIVATE KEY-----"
+    begin, end = named.format("BEGIN"), named.format("END")
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0011223344556677\n\n"
+    block = "-----{} PGP PRIVATE KEY BLOCK-----"
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\n{headers}{body}\n{end}", f"{begin}\n{body}", f"{begin}\n{headers}{body}",
+            f"{begin}\n{body}\n{end}".replace("\n", "\\n"), f"{begin} {' '.join(lines)}",
+            f"{block.format('BEGIN')}\nVersion: 1\n\n{body}\n=Ab3d\n{block.format('END')}",
+            f"{block.format('BEGIN')}\n\n{body}\n=Ab3d"]
+    texts = [f"before {key}\nafter it" for key in keys] + [f"{keys[2]}\nplain words\n{keys[0]} end", f"{begin} opens a key"]
+    found = secrets.find_secrets(frame(spark, texts)).select(
+        "doc_id", secrets.masked(F.col("text"), F.col("secrets")).alias("m")).collect()
+    shown = {r.doc_id: r.m for r in found}
+    assert [shown[i] for i in range(len(keys))] == ["before [secret]\nafter it"] * len(keys)
+    assert shown[len(keys)] == "[secret]\nplain words\n[secret] end"
+    assert shown[len(keys) + 1] == "[secret] opens a key"
+
+
 def test_licenses(spark):
     texts = [None, "", "Released under the MIT License.", "MIT license, mit LICENSE; apache-license",
              "SPDX-License-Identifier: MPL-2.0", "CC BY-NC 4.0", "the mit licenses", "x " * 40_000 + "GNU General Public License v3"]
