@@ -2,8 +2,10 @@
 
 The trees see lexical features only: lengths, path depth, digit ratio,
 character entropy, parameter counts and how often labelled URLs with the same
-host suffix are blocked.  They learn from labelled URLs, by default those that
-a rule decides.
+host suffix are blocked.  They learn from labelled URLs.  By default a URL is
+labelled blocked if a block rule decides it, and not blocked if an allow rule or
+no rule does: what the rules leave open also shows how rare blocked URLs are
+among those of a kind.
 """
 
 from __future__ import annotations
@@ -85,16 +87,26 @@ def _with_features(urls: DataFrame, rates: DataFrame, url_column: str) -> DataFr
     return out.withColumn("features", features).drop("_suffix0", "_suffix1", "_rate0", "_rate1")
 
 
+def _training_sample(labelled: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` decided and as many undecided URLs, each with the number of URLs that it stands for."""
+    counts = {r["decided"]: r["count"] for r in labelled.groupBy("decided").count().collect()}
+    decided, open_ones = (
+        labelled.where(F.col("decided") == known).orderBy(F.xxhash64("url"), "url").limit(most)
+        .withColumn("weight", F.lit(max(1.0, counts.get(known, 0) / most))) for known in (True, False))
+    return decided.union(open_ones)
+
+
 def judge(urls: DataFrame, url_column: str = "url", rules=RULES, labelled: DataFrame | None = None,
           training_rows: int = TRAINING_ROWS, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
     """Add host, path, rule, verdict ("allow" or "block") and ``block_score`` to every URL.
 
-    ``labelled`` (url, label: 1 for block) trains the trees; by default the
-    URLs that a rule decides do.  The suffix statistics count all labelled
-    URLs; the trees are fitted on at most ``training_rows`` of them, taken by
-    the hash of the URL.  With fewer than two different labels there is
-    nothing to learn, and URLs outside the rules get the one known label, or
-    "allow".
+    ``labelled`` (url, label: 1 for block) trains the trees; by default all
+    ``urls`` do, and those outside the rules count as not blocked.  The suffix
+    statistics count all labelled URLs; the trees are fitted on at most
+    ``training_rows`` of them, taken by the hash of the URL, and as many of
+    those outside the rules, each weighted by how many it stands for.  With
+    fewer than two different labels there is nothing to learn, and URLs outside
+    the rules get the one known label, or "allow".
 
     ``block_score`` is null where a rule decides.  Null, empty and malformed
     URLs have an empty host and path and are judged like any other.  Columns
@@ -103,20 +115,21 @@ def judge(urls: DataFrame, url_column: str = "url", rules=RULES, labelled: DataF
     added = ("host", "path", "rule", "rule_verdict", "features", "block_score", "verdict")
     parsed = apply_rules(split_url(urls.drop(*(c for c in added if c != url_column)), url_column), rules)
     if labelled is None:
-        labelled = parsed.where("rule is not null").select(
-            F.col(url_column).alias("url"), "host",
+        labelled = parsed.select(
+            F.col(url_column).alias("url"), "host", F.col("rule").isNotNull().alias("decided"),
             F.when(F.col("rule_verdict") == "block", 1.0).otherwise(0.0).alias("label"))
     else:
-        labelled = split_url(labelled.select("url", F.col("label").cast("double"))).where("label is not null")
+        labelled = split_url(labelled.select("url", F.col("label").cast("double"), F.lit(True).alias("decided"))).where(
+            "label is not null")
     rates = cut_lineage(suffix_rates(labelled))
-    sample = cut_lineage(_with_features(labelled.orderBy(F.xxhash64("url"), "url").limit(training_rows), rates, "url")
-                         .select("features", "label")).coalesce(4)
+    sample = cut_lineage(_with_features(_training_sample(labelled, training_rows), rates, "url")
+                         .select("features", "label", "weight")).coalesce(4)
     seen = [r[0] for r in sample.select("label").distinct().collect()]
     if len(seen) < 2:
         out = parsed.withColumn("block_score", F.when(F.col("rule").isNull(), F.lit(float(seen[0]) if seen else 0.0)))
     else:
         trainer = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, predictionCol="_label")
-        model = trainer.setProbabilityCol("_p").setRawPredictionCol("_raw").fit(sample)
+        model = trainer.setProbabilityCol("_p").setRawPredictionCol("_raw").setWeightCol("weight").fit(sample)
         scored = model.transform(_with_features(parsed, rates, url_column))
         out = scored.withColumn("block_score", F.when(F.col("rule").isNull(), vector_to_array("_p")[1])).drop(
             "_p", "_raw", "_label", "features")

@@ -25,6 +25,17 @@ def test_url_rules(spark):
     assert rows[3].verdict == rows[5].verdict == "block" and rows[4].verdict == rows[8].verdict == "allow"
 
 
+def test_undecided_urls_are_not_blocked_for_their_suffix(spark):
+    pages = [(f"https://{host}.example.{suffix}/{lang}/{1000 + 37 * i}", suffix, lang)
+             for i, host in enumerate(("www.first", "blog.second", "m.third", "fourth") * 20)
+             for suffix in ("com", "net", "org") for lang in ("en", "en", "en", "fr", "es", "de")]
+    judged = url_filter.judge(spark.createDataFrame(pages, "url string, suffix string, lang string"), trees=5)
+    open_ones = judged.where("suffix in ('net', 'org') and lang = 'en'")
+    assert open_ones.where("rule is null").count() == 480
+    assert open_ones.where("verdict = 'block'").count() == 0
+    assert judged.where("suffix = 'net' and lang in ('fr', 'es') and verdict = 'allow'").count() == 0
+
+
 def test_trees_learn_from_labelled_urls(spark):
     def url(i, bad):
         return f"https://h{i % 7}.org/{'a/b/c/' if bad else ''}{i * 7919 if bad else 'page'}?{'a=1&b=2&c=3' if bad else ''}"
