@@ -2,8 +2,10 @@
 
 NAMES has one line per licence: label, then the expressions of its names.  Each
 name gives two rules, a bare mention and a grant ("released under ..."), which
-outranks it.  IDENTIFIERS gives the rules for machine-readable tags and TEXTS
-those for sentences of the licences' own texts.
+outranks it.  SHORT_FORMS says enough by itself, such as "gplv3"; GRANTED has
+names that mean a licence only in a grant or before the word licence, such as
+"mit".  IDENTIFIERS gives the rules for machine-readable tags and TEXTS those for
+sentences of the licences' own texts.
 """
 
 from __future__ import annotations
@@ -14,24 +16,29 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Rule:
-    """``rank``: a detection inside one of a smaller rank is dropped.  ``weight``: how sure a match is."""
+    """``rank``: a detection inside one of a smaller rank is dropped.  ``weight``: how sure a match is.
+
+    ``name`` is the end of the pattern that tells the rule from others, if not all of it does.
+    """
 
     label: str
     pattern: str
     rank: int
     weight: float
+    name: str = ""
 
     @property
     def keyword(self) -> str:
-        """The longest text that every match holds: what no group, class or quantifier covers."""
-        return max(_VARIABLE.split(self.pattern), key=len)
+        """The longest text that every match holds, with the spaces around it: what no group, class or quantifier covers."""
+        return max(_VARIABLE.split(f" {self.name or self.pattern} "), key=len)
 
 
 _VARIABLE = re.compile(r"\((?:[^()]|\([^()]*\))*\)\??|\[[^]]*\](?:\{[^}]*\}|\?)?|.\?")
 
 #: Every match of every rule holds at least one of these.
 ANCHORS = ("licen", "cc by", "public domain", "permission", "warranty", "redistribut", "endorse",
-           "all rights reserved", "open source agreement")
+           "all rights reserved", "open source agreement", "released under", "distributed under", "published under",
+           "available under", "covered under", "gpl", "cc0", "bsd ")
 
 
 #: Plain phrases that are always reported.
@@ -39,13 +46,13 @@ PHRASES = (("gpl", "gnu general public license"), ("apache", "apache license"),
            ("cc-by", "cc by"), ("mit", "mit license"))
 
 NAMES = """
-agpl-3.0: (?:gnu )?affero general public licen[sc]e(?: version 3| v3)?; agpl(?: v?3(?: 0)?)? licen[sc]e
-gpl-1.0: gnu general public licen[sc]e (?:version |v)1(?: 0)?; gpl v?1 licen[sc]e
-gpl-2.0: gnu general public licen[sc]e (?:version |v)2(?: 0)?; gpl v?2 licen[sc]e
-gpl-3.0: gnu general public licen[sc]e (?:version |v)3(?: 0)?; gpl v?3 licen[sc]e
-lgpl-2.0: gnu library general public licen[sc]e(?: version 2)?; lgpl v?2(?: 0)? licen[sc]e
-lgpl-2.1: gnu lesser general public licen[sc]e (?:version |v)2 1; lgpl v?2 1 licen[sc]e
-lgpl-3.0: gnu lesser general public licen[sc]e (?:version |v)3(?: 0)?; lgpl v?3(?: 0)? licen[sc]e
+agpl-3.0: (?:gnu )?affero general public licen[sc]e(?: version 3| v3)?
+gpl-1.0: gnu general public licen[sc]e (?:version |v)1(?: 0)?
+gpl-2.0: gnu general public licen[sc]e (?:version |v)2(?: 0)?
+gpl-3.0: gnu general public licen[sc]e (?:version |v)3(?: 0)?
+lgpl-2.0: gnu library general public licen[sc]e(?: version 2)?
+lgpl-2.1: gnu lesser general public licen[sc]e (?:version |v)2 1
+lgpl-3.0: gnu lesser general public licen[sc]e (?:version |v)3(?: 0)?
 gfdl: gnu free documentation licen[sc]e(?: version 1 [123])?
 apache-1.1: apache (?:software )?licen[sc]e (?:version |v)?1 [01]
 apache-2.0: apache (?:software )?licen[sc]e (?:version |v)?2(?: 0)?
@@ -59,13 +66,13 @@ bsd-4-clause: (?:bsd 4|4|four) clause (?:bsd )?licen[sc]e; original bsd licen[sc
 bsd: bsd (?:style )?licen[sc]e
 0bsd: zero clause bsd licen[sc]e; free public licen[sc]e 1 0 0
 mpl-1.1: mozilla public licen[sc]e (?:version |v)?1 [01]
-mpl-2.0: mozilla public licen[sc]e (?:version |v)?2(?: 0)?; mpl 2 0 licen[sc]e
+mpl-2.0: mozilla public licen[sc]e (?:version |v)?2(?: 0)?
 epl-1.0: eclipse public licen[sc]e (?:version |v)?1(?: 0)?
 epl-2.0: eclipse public licen[sc]e (?:version |v)?2(?: 0)?
 edl: eclipse distribution licen[sc]e
 cpl-1.0: common public licen[sc]e(?: version 1 0)?
 cddl-1.0: common development and distribution licen[sc]e(?: version 1 [01])?
-eupl-1.2: european union public licen[sc]e(?: v?1 [012])?; eupl licen[sc]e
+eupl-1.2: european union public licen[sc]e(?: v?1 [012])?
 cecill: cecill(?: [abc])? (?:free software )?licen[sc]e(?: agreement)?
 artistic-1.0: artistic licen[sc]e(?: 1 0)?; perl artistic licen[sc]e
 artistic-2.0: artistic licen[sc]e 2 0
@@ -73,8 +80,8 @@ zlib: zlib (?:libpng )?licen[sc]e
 libpng: libpng licen[sc]e(?: version 2)?
 bsl-1.0: boost software licen[sc]e(?: version 1 0)?
 unlicense: the unlicense; unlicense license
-wtfpl: do what the (?:fuck|f) you want to public licen[sc]e; wtfpl licen[sc]e
-python-2.0: python software foundation licen[sc]e(?: version 2)?; psf licen[sc]e
+wtfpl: do what the (?:fuck|f) you want to public licen[sc]e
+python-2.0: python software foundation licen[sc]e(?: version 2)?
 php-3.01: php licen[sc]e(?: version 3 01)?
 ruby: ruby licen[sc]e
 postgresql: postgresql licen[sc]e
@@ -96,7 +103,7 @@ sspl-1.0: server side public licen[sc]e(?: v(?:ersion)? ?1)?
 busl-1.1: business source licen[sc]e(?: 1 1)?
 elastic-2.0: elastic licen[sc]e(?: 2 0)?
 polyform: polyform (?:noncommercial|small business|shield|strict) licen[sc]e
-odbl-1.0: open database licen[sc]e; odbl licen[sc]e
+odbl-1.0: open database licen[sc]e
 odc-by-1.0: open data commons attribution licen[sc]e
 pddl-1.0: public domain dedication and licen[sc]e
 openrail: (?:creativeml |bigscience )?open ?rail(?: m)? licen[sc]e
@@ -105,13 +112,24 @@ cc-by-sa: creative commons attribution share ?alike (?:[1-4] [05] )?(?:internati
 cc-by-nc: creative commons attribution non ?commercial (?:[1-4] [05] )?(?:international |unported )?licen[sc]e
 cc-by-nd: creative commons attribution no ?deriv(?:ative|ative work)?s (?:[1-4] [05] )?(?:international )?licen[sc]e
 cc-by: creative commons attribution (?:[1-4] [05] )?(?:international |unported |generic )?licen[sc]e
-cc0: creative commons zero (?:v?1 0 )?(?:universal )?licen[sc]e; cc0 licen[sc]e
+cc0: creative commons zero (?:v?1 0 )?(?:universal )?licen[sc]e
 creative-commons: creative commons licen[sc]e
 proprietary: end user licen[sc]e agreement; commercial licen[sc]e; proprietary licen[sc]e
 """
 
-#: Short forms of the Creative Commons licences, with or without a version.
+#: Short forms that mean a licence wherever they stand.
 SHORT_FORMS = """
+agpl-3.0: agpl(?:(?: version| v|v)? ?3(?: 0)?)?
+gpl-1.0: gpl(?: version| v|v)? ?1(?: 0)?
+gpl-2.0: gpl(?: version| v|v)? ?2(?: 0)?
+gpl-3.0: gpl(?: version| v|v)? ?3(?: 0)?
+lgpl-2.0: lgpl(?: version| v|v)? ?2(?: 0)?
+lgpl-2.1: lgpl(?: version| v|v)? ?2 1
+lgpl-3.0: lgpl(?: version| v|v)? ?3(?: 0)?
+bsd-2-clause: bsd (?:2|two) clause
+bsd-3-clause: bsd (?:3|three) clause
+bsd-4-clause: bsd (?:4|four) clause
+cc0: cc0(?: v?1 0)?(?: universal)?
 cc-by-nc-sa: cc by nc sa(?: [1-4] [05])?
 cc-by-nc-nd: cc by nc nd(?: [1-4] [05])?
 cc-by-nc: cc by nc(?: [1-4] [05])?
@@ -120,6 +138,45 @@ cc-by-nd: cc by nd(?: [1-4] [05])?
 cc-by: cc by(?: [1-4] [05])?
 """
 
+#: Names that are licences only after words such as "released under", or before the word licence.
+GRANTED = """
+gpl: gpl
+lgpl: lgpl
+apache: apache
+apache-2.0: apache(?: version| v|v)? ?2(?: 0)?
+apache-1.1: apache(?: version| v|v)? ?1 1
+mit: mit
+mit-0: mit 0
+isc: isc
+bsd: bsd
+bsd-2-clause: (?:2|two) clause bsd; simplified bsd
+bsd-3-clause: (?:3|three) clause bsd; (?:new|modified|revised) bsd
+0bsd: 0bsd
+mpl-1.1: mpl(?: version| v|v)? ?1 1
+mpl-2.0: mpl(?:(?: version| v|v)? ?2(?: 0)?)?
+epl-1.0: epl(?: version| v|v)? ?1(?: 0)?
+epl-2.0: epl(?: version| v|v)? ?2(?: 0)?
+cddl-1.0: cddl(?: ?v?1(?: [01])?)?
+eupl-1.2: eupl(?: ?v?1 [012])?
+artistic-2.0: artistic 2 0
+zlib: zlib
+bsl-1.0: bsl 1 0; boost 1 0
+busl-1.1: busl(?: 1 1)?; bsl 1 1
+unlicense: unlicense
+wtfpl: wtfpl
+python-2.0: psf
+ms-pl: ms pl
+ofl-1.1: ofl(?: ?v?1 1)?
+gfdl: gfdl(?: ?v?1 [123])?
+sspl-1.0: sspl(?: ?v?1)?
+odbl-1.0: odbl(?: ?v?1 0)?
+creative-commons: creative commons
+cc-by: creative commons attribution(?: [1-4] [05])?
+cc-by-sa: creative commons attribution share ?alike(?: [1-4] [05])?
+cc-by-nc: creative commons attribution non ?commercial(?: [1-4] [05])?
+cc0: creative commons zero(?: v?1 0)?
+"""
+
 #: Licence identifiers as they stand after "SPDX-License-Identifier:".
 IDENTIFIERS = """
 0bsd afl-3.0 agpl-3.0 apache-1.1 apache-2.0 apsl-2.0 artistic-1.0 artistic-2.0 blueoak-1.0.0 bsd-1-clause
@@ -150,7 +207,7 @@ proprietary: may not be (?:copied|reproduced|redistributed)[a-z ]{0,60} without
 """
 
 _GRANT = (r"(?:licen[sc]ed|released|distributed|published|available|covered) under (?:the )?"
-          r"(?:terms (?:and conditions )?of )?(?:the )?(?:an? )?")
+          r"(?:terms (?:and conditions )?of )?(?:the )?(?:an? )?(?:gnu )?")
 
 
 def _lines(table: str) -> list[list[str]]:
@@ -166,6 +223,10 @@ def signature_rules() -> tuple[Rule, ...]:
     rules += [Rule(label, pattern, 1, 0.9) for label, pattern in _lines(TEXTS)]
     for label, rest in _lines(NAMES) + _lines(SHORT_FORMS):
         for name in rest.split("; "):
-            rules.append(Rule(label, _GRANT + name, 2, 0.95))
+            rules.append(Rule(label, _GRANT + name, 2, 0.95, name))
             rules.append(Rule(label, name, 3, 0.7))
+    for label, rest in _lines(GRANTED):
+        for name in rest.split("; "):
+            rules.append(Rule(label, _GRANT + name, 2, 0.95, name))
+            rules.append(Rule(label, f"{name} licen[sc]e", 3, 0.7))
     return tuple(rules)

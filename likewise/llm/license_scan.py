@@ -84,5 +84,6 @@ def find_licenses(documents: DataFrame, text_column: str = "text",
     return (documents.withColumn("_words", F.concat(F.lit(" "), F.trim(spaced), F.lit(" ")))
             .withColumns({"n_words": n_words, "phrase_hits": _detections(words, plain, tuple(p for _, p in phrases)),
                           "_all_hits": _detections(words, rules, anchors)})
-            .withColumn("license_hits", F.filter("_all_hits", lambda s: ~_outranked(s, F.col("_all_hits"))))
+            .withColumn("license_hits", F.array_distinct(
+                F.filter("_all_hits", lambda s: ~_outranked(s, F.col("_all_hits")))))
             .drop("_words", "_all_hits"))

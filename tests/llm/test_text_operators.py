@@ -121,6 +121,17 @@ def test_licenses(spark):
     assert [h.label for h in rows[7].license_hits] == ["gpl-3.0"]
 
 
+def test_short_license_names(spark):
+    named = {"Licensed under GPLv3": "gpl-3.0", "licensed under Apache 2.0.": "apache-2.0", "released under MIT": "mit",
+             "see GPL-3.0": "gpl-3.0", "GPLv3 license": "gpl-3.0", "CC0 1.0": "cc0", "available under the GNU GPL v2": "gpl-2.0",
+             "Apache 2.0 license": "apache-2.0", "LGPL-2.1+": "lgpl-2.1", "BSD-3-Clause": "bsd-3-clause", "MIT license": "mit",
+             "distributed under the MPL 2.0": "mpl-2.0", "published under BSD": "bsd", "AGPLv3": "agpl-3.0",
+             "a lecture at MIT": None, "Apache 2.0.55 was started": None, "EPL: 2-0 at home": None, "under the Apache": None}
+    rows = license_scan.find_licenses(frame(spark, list(named))).collect()
+    assert {list(named)[r.doc_id]: [h.label for h in r.license_hits] for r in rows} == {
+        text: [label] if label else [] for text, label in named.items()}
+
+
 def test_license_rules_hold_their_keywords():
     rules = signature_rules()
     assert len(rules) > 200
