@@ -236,7 +236,7 @@ def train_step(spark: SparkSession, root: str, width: int = M.DEFAULT_WIDTH, see
 
 
 def fit_model(spark: SparkSession, root: str, epochs: int = 2, batch_size: int = 10,
-              steps_per_epoch: int = T.DEFAULT_STEPS, width: int = M.DEFAULT_WIDTH, seed: int = 42) -> DataFrame:
+              steps_per_epoch: int | None = None, width: int = M.DEFAULT_WIDTH, seed: int = 42) -> DataFrame:
     """Train both tables and the head, validating after each epoch; returns the epoch metrics."""
     data = T.prepare(common.reviews(spark, root), batch_size)
     params, head = T.fresh_model(data, width, seed)
@@ -304,7 +304,7 @@ def checkpoint_roundtrip(spark: SparkSession, root: str, path: str | None = None
 
 
 def embedding_training(spark: SparkSession, root: str, epochs: int = 2, batch_size: int = 10,
-                       steps_per_epoch: int = T.DEFAULT_STEPS, width: int = M.DEFAULT_WIDTH,
+                       steps_per_epoch: int | None = None, width: int = M.DEFAULT_WIDTH,
                        seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Train from the reviews, keep the best epoch, export target vectors, publish neighbour lists.
 

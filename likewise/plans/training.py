@@ -1,10 +1,9 @@
 """Training the embedding model end to end, with validation, model selection and resume.
 
-Training is synchronous large-batch Adam: the training batches of an epoch
-are dealt to ``steps_per_epoch`` steps by ``batch_id`` modulo the step count,
-and each step sums the gradients of all its examples in one aggregation.
-Setting ``steps_per_epoch`` to the number of training batches gives one update
-per batch.  Parameters stay in DataFrames and are written to the shared folder after every
+Every training batch gives one synchronous Adam update, which sums the gradients
+of all its examples in one aggregation, so the updates grow with the table.  With
+``steps_per_epoch`` the batches are dealt to that many larger steps instead, by
+``batch_id`` modulo the step count.  Parameters stay in DataFrames and are written to the shared folder after every
 step, so a lost executor never forces a replay of earlier steps.
 """
 
@@ -27,8 +26,6 @@ from ..sources import model_store
 from ..sources.reviews import conform_reviews
 from ..sources.tables import path_exists, read_text_file, write_text_file
 
-DEFAULT_STEPS = 4
-
 
 @dataclass
 class TrainingData:
@@ -89,7 +86,7 @@ def _latest_state(spark, state_dir: str | None, epochs_limit: int):
 
 
 def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs: int = 2,
-        steps_per_epoch: int | None = DEFAULT_STEPS, learning_rate: float = M.LEARNING_RATE,
+        steps_per_epoch: int | None = None, learning_rate: float = M.LEARNING_RATE,
         seed: int = S.DEFAULT_SEED, patience: int = DEFAULT_PATIENCE,
         state_dir: str | None = None) -> FitResult:
     """Train for ``epochs`` epochs, validating after each, keeping the best by validation loss.

@@ -36,6 +36,21 @@ def test_learns_planted_communities(planted):
     assert same >= 0.6  # chance is 9/39
 
 
+def test_every_training_batch_gives_an_update(planted, monkeypatch):
+    steps = []
+
+    def count_batches(params, examples, head, width, learning_rate):
+        steps.append([r.batch_id for r in examples.select("batch_id").distinct().collect()])
+        return params, head
+
+    monkeypatch.setattr(T.M, "train_step", count_batches)
+    monkeypatch.setattr(T.M, "release", lambda frame: None)
+    params, head = T.fresh_model(planted, 5, 42)
+    T.fit(planted, params, head, 5, epochs=1)
+    assert len(steps) == planted.split.batches("train", 100) > 4
+    assert all(len(batches) == 1 for batches in steps)
+
+
 def test_resume_continues_after_last_saved_epoch(planted, workdir):
     state = os.path.join(workdir, "state")
     params, head = T.fresh_model(planted, 5, 7)
