@@ -1,21 +1,24 @@
-"""Find passages that repeat across documents, with MinHash bands over short paragraphs.
-
-Texts come with few and unreliable paragraph breaks, so a paragraph here is a
-run of ``WORDS`` words that begins where the text itself says: at the smallest
-n-gram hash of any ``REACH`` neighbours.  Equal text is cut alike wherever it
-stands, and every repeated passage of ``WORDS + REACH - 1`` words (50) holds at
-least one common paragraph.
-
-Each paragraph has three keys: two bands of three MinHash values, and all six.
-Paragraphs with a common key are compared with the first of them by exact
-Jaccard similarity; similar ones are linked, and of each component all but the
-first are to be removed.  Equal paragraphs always meet.  Of paragraphs with
-similarity 0.8, three in four meet; longer passages hold several.
+"""Find passages that repeat across documents, exactly or with a few changes.
+
+A passage repeats when at least ``WORDS`` of its words stand in another document
+with a Jaccard similarity of ``share`` between their n-grams.
+
+* Seeds are runs of ``SEED`` words, at the smallest hash of any ``REACH``
+  neighbours.  Equal text is cut alike wherever it stands, so any two documents
+  with ``SEED + REACH - 1`` equal words in a row (23) have a seed in common.  Passages of
+  similarity 0.8 always do: one changed word costs five n-grams of each, so
+  they have at most one change in 50 words.
+* All places of a seed are compared with each other over the text around them,
+  and each passage is extended as far as it stays similar.  Places that are
+  linked already are not compared again, so exact copies cost one comparison
+  each.  Seeds with many places are compared in blocks of bounded size, one task
+  for each pair of blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +26,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .components import components
-from .text import BLANKS, mix, shingle_hashes, slices, small_batches, word_hashes
+from .components import Forest, components
+from .text import BLANKS, shingle_hashes, slices, small_batches, word_hashes
 
 WORDS = 32
-REACH = 19
+SEED = 8
+REACH = 16
 GRAM = 5
-START_BITS = 22
+AROUND = 56
+BLOCK = 512
 BROADCAST_ROWS = 2_000_000
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
-_ORDERS = mix(np.arange(1, 7, dtype=np.uint64)) | np.uint64(1)
-
-
-def _document(node: str) -> Column:
-    """The document of a paragraph; the lower bits hold its first word."""
-    return F.shiftright(node, START_BITS)
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: np.uint64) -> np.ndarray:
@@ -50,59 +49,134 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: np.uint64) ->
     return out[:len(values)]
 
 
-def _grams(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_hashes(*word_hashes(rows, BLANKS), GRAM)
-
-
-def paragraphs(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word and three keys of every paragraph of the texts."""
-    grams, offsets = _grams(rows)
-    held = WORDS - GRAM + 1
+def seeds(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word and hash of every seed of the texts."""
+    runs, offsets = shingle_hashes(*word_hashes(rows, BLANKS), SEED)
     row = np.repeat(np.arange(len(rows)), np.diff(offsets))
-    place = np.arange(len(grams))
-    fits = offsets[1:][row] - place >= held
-    order = np.where(fits, grams, _NONE)
-    lowest = _sliding(order, REACH, np.minimum, _NONE)
+    fits = (np.diff(offsets) >= WORDS - SEED + 1)[row]
+    whole = offsets[1:][row] - np.arange(len(runs)) >= REACH
+    lowest = np.where(whole, _sliding(runs, REACH, np.minimum, _NONE), np.uint64(0))
     before = np.concatenate((np.zeros(REACH - 1, np.uint64), lowest))
-    chosen = np.flatnonzero(fits & (_sliding(before, REACH, np.maximum, np.uint64(0))[:len(grams)] == order))
-    least = [_sliding(grams * a, held, np.minimum, _NONE)[chosen] for a in _ORDERS]
-    bands = [mix(mix(mix(a) + b) + c) for a, b, c in (least[:3], least[3:])]
-    keys = np.stack([bands[0], bands[1] + np.uint64(1), mix(bands[0] + mix(bands[1]))], 1)
-    return row[chosen], chosen - offsets[row[chosen]], keys.view(np.int64)
+    chosen = np.flatnonzero(fits & (_sliding(before, REACH, np.maximum, np.uint64(0))[:len(runs)] == runs))
+    return row[chosen], chosen - offsets[row[chosen]], runs[chosen].view(np.int64)
 
 
-def _paragraph_keys(documents: DataFrame) -> DataFrame:
+def _seed_places(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for start, rows in slices(batch.column(1)):
-                row, first, keys = paragraphs(rows)
-                node = (ids[start + row] << START_BITS) + first
-                yield pa.RecordBatch.from_pydict({"node": np.repeat(node, 3), "key": keys.ravel()})
+                row, first, keys = seeds(rows)
+                yield pa.RecordBatch.from_pydict({"id": ids[start + row], "at": first, "key": keys})
 
-    return documents.mapInArrow(run, "node bigint, key bigint")
+    return documents.mapInArrow(run, "id bigint, at bigint, key bigint")
 
 
-def _paragraph_grams(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The n-gram sets of chosen paragraphs, as 32-bit hashes, from a second look at their documents."""
-    starts = cut_lineage(wanted.groupBy(_document("node").alias("id"))
-                         .agg(F.collect_set("node").alias("nodes")))
-    chosen = F.broadcast(starts) if wanted.count() <= BROADCAST_ROWS else starts
+def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """The n-grams around chosen places, as 32-bit hashes, from a second look at their documents; 0 is beyond the text."""
+    held = cut_lineage(places.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "key", "blocks"))).alias("places")))
+    chosen = F.broadcast(held) if places.count() <= BROADCAST_ROWS else held
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = batch.column("nodes").to_pylist()
+            ids, lists = batch.column("id").to_numpy(), batch.column("places")
             for start, rows in slices(batch.column("text")):
-                grams, offsets = _grams(rows)
+                grams, offsets = shingle_hashes(*word_hashes(rows, BLANKS), GRAM)
                 short = (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                out = [(n, np.unique(short[at:at + WORDS - GRAM + 1]))
-                       for i, offset in enumerate(offsets[:-1].tolist()) for n in nodes[start + i]
-                       for at in [offset + (n & ((1 << START_BITS) - 1))]]
-                yield pa.RecordBatch.from_pydict({"node": pa.array([n for n, _ in out], pa.int64()),
-                                                  "grams": pa.array([g for _, g in out], pa.list_(pa.int32()))})
+                for i in range(len(rows)):
+                    own = lists[start + i].values
+                    at, key, blocks = (own.field(c).to_numpy() for c in range(3))
+                    padded = np.pad(short[offsets[i]:offsets[i + 1]], AROUND)
+                    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * AROUND)[at]
+                    yield pa.RecordBatch.from_pydict({
+                        "key": key, "blocks": blocks, "id": np.full(len(at), ids[start + i]), "at": at,
+                        "grams": pa.array([g.tobytes() for g in around], pa.binary())})
+
+    return (documents.join(chosen, "id").select("id", "text", "places")
+            .mapInArrow(run, "key bigint, blocks int, id bigint, at bigint, grams binary"))
+
+
+def extents(hits: np.ndarray, share: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end, per line of ``hits``, of the longest similar run of n-grams across its middle.
 
-    return (documents.join(chosen, "id").select("text", "nodes")
-            .mapInArrow(run, "node bigint, grams array<int>"))
+    Two runs of n n-grams with h in common have similarity h / (2n - h), so each
+    hit adds to a score that must not fall below 0, and each miss takes from it.
+    """
+    half = hits.shape[1] // 2
+    gain = np.where(hits, share[1] - share[0], -2 * share[0])
+    score = np.concatenate((np.zeros((len(hits), 1), np.int64), np.cumsum(gain, 1)), 1)
+    lowest = np.iinfo(np.int64).min
+    last = np.where(hits[:, half:], score[:, half + 1:], lowest)
+    best = np.maximum.accumulate(last[:, ::-1], 1)[:, ::-1]
+    length = (best[:, None, :] >= score[:, :half + 1, None]).sum(2)
+    whole = np.where(hits[:, :half + 1] & (length > 0), length + half - np.arange(half + 1), 0)
+    start = whole.argmax(1)
+    return start, start + whole.max(1)
+
+
+def similar_places(rows: list[tuple[int, int, bytes]], share: tuple[int, int]) -> list[tuple[int, ...]]:
+    """Places (id, first word, n-grams around it) that are similar to one of another id.
+
+    Gives id, first word, start and end of the passage, and id and first word of
+    the first place that links reach.
+    """
+    rows = sorted(rows)
+    ids = np.array([r[0] for r in rows])
+    names, around = np.unique(np.frombuffer(b"".join(r[2] for r in rows), np.int32), return_inverse=True)
+    around = around.reshape(len(rows), -1)
+    real, least = names != 0, WORDS - GRAM + 1
+    known, group = np.zeros(len(names), bool), np.arange(len(rows))
+    start, end = np.full(len(rows), around.shape[1]), np.zeros(len(rows), np.int64)
+
+    def compare(one: int, others: np.ndarray) -> np.ndarray:
+        """Widen the passages of those of ``others`` that are similar to ``one``, and return these."""
+        known[around[one]] = True
+        hits = known[around[others]] & real[around[others]]
+        known[around[one]] = False
+        likely = hits.sum(1) * (share[0] + share[1]) >= 2 * share[0] * least
+        others = others[likely]
+        first, last = extents(hits[likely], share)
+        kept = last - first >= least
+        others = others[kept]
+        start[others] = np.minimum(start[others], first[kept])
+        end[others] = np.maximum(end[others], last[kept])
+        return others
+
+    for i in range(len(rows) - 1):
+        later = np.flatnonzero((group[i + 1:] != group[i]) & (ids[i + 1:] != ids[i])) + i + 1
+        linked = compare(i, later) if len(later) else later
+        if len(linked):
+            compare(int(linked[np.argmax(end[linked] - start[linked])]), np.array([i]))
+            joined = np.union1d(group[linked], group[i])
+            group[np.isin(group, joined)] = joined[0]
+    return [(rows[i][0], rows[i][1], rows[i][1] - AROUND + int(start[i]), rows[i][1] - AROUND + int(end[i]) + GRAM - 1,
+             *rows[group[i]][:2]) for i in np.flatnonzero(end).tolist()]
+
+
+def _compared(places: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Similar places of every seed; each pair of blocks of a seed's places is compared in one group."""
+    own = F.pmod(F.xxhash64("id", "at"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
+    placed = places.withColumn("own", own).withColumn("other", F.explode(others)).select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "at", "grams")
+    names = ("id", "at", "start", "end", "first_id", "first_at")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(found: list[tuple[int, ...]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict(
+                {name: pa.array([f[c] for f in found], pa.int64()) for c, name in enumerate(names)})
+
+        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+        found: list[tuple[int, ...]] = []
+        for _, group in groupby(rows, key=lambda r: r[:3]):
+            found += similar_places([r[3:] for r in group], share)
+            if len(found) > 10_000:
+                yield batch_of(found)
+                found = []
+        yield batch_of(found)
+
+    return (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+            .mapInArrow(run, ", ".join(f"{name} bigint" for name in names)))
 
 
 def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -111,38 +185,37 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
     One row per document: ``passages`` (first word, end word, ``removed``) and
     ``first_seen_in``, the ids where the passages stand first.  The first
-    occurrence, by id and place, is kept; those in later documents are marked
-    removed.  Null, empty and short texts hold no paragraph, and
-    rows with a null id are left out.  Rows that repeat an id with equal text
-    count once.  Ids must stay below 2**41 and texts below four million words.
+    occurrence, by id, is kept; those in later documents are marked removed.
+    Null, empty and short texts hold no passage, and rows with a null id are
+    left out.  Rows that repeat an id with equal text count once.
     """
     texts = small_batches(documents).select(F.col(id_column).cast("bigint").alias("id"),
                              F.col(text_column).alias("text")).where("id is not null and text is not null")
-    keys = _paragraph_keys(texts)
-    met = cut_lineage(keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-                      .where(_document("last") > _document("first")).drop("last"))
-    pairs = cut_lineage(keys.join(met, "key").where(_document("node") > _document("first"))
-                        .select("node", "first").distinct())
-    grams = cut_lineage(_paragraph_grams(
-        texts, pairs.select("node").union(pairs.select("first")).distinct()).dropDuplicates(["node"]))
-    both = (pairs.join(grams, "node").withColumnRenamed("grams", "own")
-            .join(grams.select(F.col("node").alias("first"), "grams"), "first"))
-    common = F.size(F.array_intersect("own", "grams"))
-    similar = share[1] * common >= share[0] * (F.size("own") + F.size("grams") - common)
-    clusters = components(both.where(similar).select("node", "first"))
-    place = F.col("node").bitwiseAND((1 << START_BITS) - 1)
-    span = F.struct(place.alias("start"), (place + WORDS).alias("end"),
-                    (_document("node") != _document("component")).alias("removed"))
-    found = clusters.groupBy(_document("node").alias(id_column)).agg(
-        F.array_sort(F.collect_list(span)).alias("spans"),
-        F.array_sort(F.collect_set(_document("component"))).alias("first_seen_in"))
+    seen = _seed_places(texts)
+    met = cut_lineage(seen.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
+                                              F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+                      .where("low < high").select("key", "blocks"))
+    places = cut_lineage(seen.join(met, "key"))
+    similar = cut_lineage(_compared(_surroundings(texts, places), share))
+    # copies need not have all seeds in common; places with the same passage tie their seeds together
+    node, passage = F.xxhash64("id", "at").alias("node"), F.xxhash64("id", "start", "end")
+    clusters = components(similar.select(node, F.explode(F.array(F.xxhash64("first_id", "first_at"), passage)).alias("to")))
+    member = cut_lineage(similar.select("id", "start", "end", node).distinct().join(clusters, "node"))
+    member = member.join(member.groupBy("component").agg(F.min("id").alias("first")), "component")
+    span = F.struct("start", "end", (F.col("id") != F.col("first")).alias("removed"))
+    found = member.groupBy(F.col("id").alias(id_column)).agg(
+        F.array_sort(F.collect_set(span)).alias("spans"), F.array_sort(F.collect_set("first")).alias("first_seen_in"))
     nothing = F.array().cast("array<struct<start:bigint,end:bigint,removed:boolean>>")
 
     def merge(done: Column, s: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
-        joins = F.coalesce((last["end"] >= s["start"]) & (last["removed"] == s["removed"]), F.lit(False))
-        longer = F.struct(last["start"].alias("start"), s["end"].alias("end"), s["removed"].alias("removed"))
-        return F.when(joins, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(
-            F.concat(done, F.array(s)))
-
-    return found.select(id_column, F.aggregate("spans", nothing, merge).alias("passages"), "first_seen_in")
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"),
+                          s["removed"].alias("removed"))
+        return F.when(F.coalesce(last["end"] >= s["start"], F.lit(False)), F.concat(
+            F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(s)))
+
+    removed = F.aggregate(F.filter("spans", lambda s: s["removed"]), nothing, merge)
+    kept = F.aggregate(F.filter("spans", lambda s: ~s["removed"]), nothing, merge)
+    return (found.withColumns({"_removed": removed, "_kept": kept}).select(
+        id_column, F.array_sort(F.concat("_removed", F.filter("_kept", lambda k: ~F.exists(
+            "_removed", lambda r: (r["start"] <= k["start"]) & (r["end"] >= k["end"]))))).alias("passages"), "first_seen_in"))

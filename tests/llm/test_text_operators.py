@@ -181,6 +181,35 @@ def test_repeated_passages(spark):
     assert found[5].first_seen_in == [1] and found[5].passages[0].start >= 5 and found[5].passages[-1].end <= 56
 
 
+def changed(text, *places):
+    words = text.split()
+    for place in places:
+        words[place] = f"new{place}"
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("block", [512, 3])
+def test_repeats_with_changed_words(spark, monkeypatch, block):
+    monkeypatch.setattr(repeated_passages, "BLOCK", block)
+    texts, expected = [], {}
+    for n in range(20):
+        # a variant with too many changes comes first, then equal copies
+        passage, first = sentence(10_000 * n, 40), len(texts)
+        for copy in (changed(passage, 6, 13, 20, 27, 34), passage, passage, passage):
+            own = 10_000 * n + 1000 * (len(texts) - first + 1)
+            texts.append(f"{sentence(own, 40)} {copy} {sentence(own + 500, 40)}")
+        expected |= {first + 1: [(40, 80, False)], first + 2: [(40, 80, True)], first + 3: [(40, 80, True)]}
+    for n in range(20, 40):
+        # one word is changed in the middle
+        passage, first = sentence(10_000 * n, 60), len(texts)
+        texts += [f"{sentence(10_000 * n + 1000, 25)} {passage}", f"{changed(passage, 30)} {sentence(10_000 * n + 2000, 25)}"]
+        expected |= {first: [(25, 85, False)], first + 1: [(0, 60, True)]}
+    far = 1 << 60
+    docs = frame(spark, texts).withColumn("doc_id", F.col("doc_id") + far)
+    found = {r.doc_id - far: [tuple(p) for p in r.passages] for r in repeated_passages.find_repeats(docs).collect()}
+    assert found == expected
+
+
 def test_toxicity_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/../sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/../sf0.1/labels.parquet")
