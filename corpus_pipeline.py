@@ -23,10 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the smallest id of each group of near-copies, and every document without an id."""
-    groups = near_copies.group_near_copies(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-copies: that of the smallest id, or any row where no copy has an id.
+
+    Rows are told apart by a key of their own, as ids may repeat or be null.  It
+    is written with the rows, so that every later read sees the same key.
+    """
+    keyed = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_copies.group_near_copies(keyed, "_row").join(keyed.select("_row", "doc_id"), "_row")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = groups.groupBy("component_id").agg(F.min_by("_row", first).alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -238,6 +238,14 @@ def test_operators_on_empty_tables(spark):
     assert repeated_passages.find_repeats(empty).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    one, two, three, four = (sentence(1000 * n, 30) for n in range(4))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, four), (5, four), (6, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (None, three), (5, four), (6, None), (None, "")], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     kept = corpus_pipeline.run(spark, sf0001)
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").count()
