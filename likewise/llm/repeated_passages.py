@@ -18,7 +18,6 @@ with a Jaccard similarity of ``share`` between their n-grams.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +33,11 @@ SEED = 8
 REACH = 16
 GRAM = 5
 AROUND = 56
-BLOCK = 512
+BLOCK = 4096
+PLACES = 4096
 BROADCAST_ROWS = 2_000_000
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+_MIX = np.random.default_rng(0).integers(1 << 63, size=2 * AROUND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: np.uint64) -> np.ndarray:
@@ -108,49 +109,98 @@ def extents(hits: np.ndarray, share: tuple[int, int]) -> tuple[np.ndarray, np.nd
     lowest = np.iinfo(np.int64).min
     last = np.where(hits[:, half:], score[:, half + 1:], lowest)
     best = np.maximum.accumulate(last[:, ::-1], 1)[:, ::-1]
-    length = (best[:, None, :] >= score[:, :half + 1, None]).sum(2)
+    # best never rises, so its length at or above each score is found by halving
+    step = 1 << half.bit_length() - 1
+    best = np.pad(best, ((0, 0), (0, 2 * step - 1 - half)), constant_values=lowest)
+    length, line = np.zeros((len(hits), half + 1), np.int64), np.arange(len(hits))[:, None]
+    while step:
+        length += step * (best[line, length + step - 1] >= score[:, :half + 1])
+        step >>= 1
     whole = np.where(hits[:, :half + 1] & (length > 0), length + half - np.arange(half + 1), 0)
     start = whole.argmax(1)
     return start, start + whole.max(1)
 
 
-def similar_places(rows: list[tuple[int, int, bytes]], share: tuple[int, int]) -> list[tuple[int, ...]]:
-    """Places (id, first word, n-grams around it) that are similar to one of another id.
+def similar_places(group: np.ndarray, ids: np.ndarray, around: np.ndarray,
+                   share: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places that are similar to one of another id in their group; groups are contiguous.
 
-    Gives id, first word, start and end of the passage, and id and first word of
-    the first place that links reach.
+    Gives these places, start and end of their passages, and the first place
+    that links reach.  An n-gram that no other place of the group has can match
+    nothing.  Places that are equal without such n-grams match the same others,
+    so each class of them is compared once, and with itself.
     """
-    rows = sorted(rows)
-    ids = np.array([r[0] for r in rows])
-    names, around = np.unique(np.frombuffer(b"".join(r[2] for r in rows), np.int32), return_inverse=True)
-    around = around.reshape(len(rows), -1)
-    real, least = names != 0, WORDS - GRAM + 1
-    known, group = np.zeros(len(names), bool), np.arange(len(rows))
-    start, end = np.full(len(rows), around.shape[1]), np.zeros(len(rows), np.int64)
-
-    def compare(one: int, others: np.ndarray) -> np.ndarray:
-        """Widen the passages of those of ``others`` that are similar to ``one``, and return these."""
-        known[around[one]] = True
-        hits = known[around[others]] & real[around[others]]
-        known[around[one]] = False
-        likely = hits.sum(1) * (share[0] + share[1]) >= 2 * share[0] * least
-        others = others[likely]
-        first, last = extents(hits[likely], share)
+    least = WORDS - GRAM + 1
+    keyed = around.view(np.uint32) | (group.astype(np.uint64) << np.uint64(32))[:, None]
+    _, names, counts = np.unique(keyed, return_inverse=True, return_counts=True)
+    names = names.reshape(around.shape)
+    names = np.where((around != 0) & (counts[names] > 1), names + 1, 0)
+    held = np.flatnonzero(np.count_nonzero(names, 1) * sum(share) >= 2 * share[0] * least)
+    _, tops, kind = np.unique((names[held].astype(np.uint64) * _MIX).sum(1), return_index=True, return_inverse=True)
+    order = np.argsort(tops)
+    kind, tops = np.argsort(order)[kind], held[tops[order]]
+    grams, own = names[tops], ids[tops]
+    several = np.bincount(kind, ids[held] != own[kind], len(tops)) > 0
+    known, label = np.zeros(len(counts) + 1, bool), np.arange(len(tops))
+    start, end = np.full(len(tops), around.shape[1]), np.zeros(len(tops), np.int64)
+
+    def widen(those: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Widen the passages of those classes whose hits are similar enough, and return these."""
+        likely = np.count_nonzero(hits, 1) * sum(share) >= 2 * share[0] * least
+        those, hits = those[likely], hits[likely]
+        if not len(those):
+            return those
+        first, last = extents(hits, share)
         kept = last - first >= least
-        others = others[kept]
-        start[others] = np.minimum(start[others], first[kept])
-        end[others] = np.maximum(end[others], last[kept])
-        return others
+        those = those[kept]
+        start[those] = np.minimum(start[those], first[kept])
+        end[those] = np.maximum(end[those], last[kept])
+        return those
 
-    for i in range(len(rows) - 1):
-        later = np.flatnonzero((group[i + 1:] != group[i]) & (ids[i + 1:] != ids[i])) + i + 1
+    def compare(one: int, others: np.ndarray) -> np.ndarray:
+        known[grams[one]] = True
+        known[0] = False
+        hits = known[grams[others]]
+        known[grams[one]] = False
+        return widen(others, hits)
+
+    alike = np.flatnonzero(several)
+    for i in range(0, len(alike), 1024):
+        widen(alike[i:i + 1024], grams[alike[i:i + 1024]] != 0)
+    stops = np.searchsorted(group[tops], group[tops], "right")
+    for i in np.flatnonzero(stops - np.arange(len(tops)) > 1).tolist():
+        rest = slice(i + 1, stops[i])
+        later = np.flatnonzero((label[rest] != label[i]) & (several[rest] | several[i] | (own[rest] != own[i]))) + i + 1
         linked = compare(i, later) if len(later) else later
         if len(linked):
             compare(int(linked[np.argmax(end[linked] - start[linked])]), np.array([i]))
-            joined = np.union1d(group[linked], group[i])
-            group[np.isin(group, joined)] = joined[0]
-    return [(rows[i][0], rows[i][1], rows[i][1] - AROUND + int(start[i]), rows[i][1] - AROUND + int(end[i]) + GRAM - 1,
-             *rows[group[i]][:2]) for i in np.flatnonzero(end).tolist()]
+            joined, first = np.union1d(label[linked], label[i]), int(np.searchsorted(group[tops], group[tops[i]]))
+            both = label[first:stops[i]]
+            both[np.isin(both, joined)] = joined[0]
+    found = end[kind] > 0
+    kind = kind[found]
+    return held[found], start[kind], end[kind], tops[label[kind]]
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[np.ndarray, pa.Table]]:
+    """Join batches sorted by ``columns`` to tables that cut no group, each with the number of every row's group."""
+    def numbered(table: pa.Table) -> np.ndarray:
+        keys = [table.column(c).to_numpy() for c in columns]
+        return np.cumsum(np.concatenate(([False], np.any([k[1:] != k[:-1] for k in keys], 0))))
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= PLACES:
+            table = pa.Table.from_batches(waiting)
+            group = numbered(table)
+            cut = int(np.searchsorted(group, group[-1]))
+            if cut:
+                yield group[:cut], table.slice(0, cut)
+            waiting = table.slice(cut).to_batches()
+    if sum(b.num_rows for b in waiting):
+        table = pa.Table.from_batches(waiting)
+        yield numbered(table), table
 
 
 def _compared(places: DataFrame, share: tuple[int, int]) -> DataFrame:
@@ -159,24 +209,18 @@ def _compared(places: DataFrame, share: tuple[int, int]) -> DataFrame:
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
     placed = places.withColumn("own", own).withColumn("other", F.explode(others)).select(
         "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "at", "grams")
-    names = ("id", "at", "start", "end", "first_id", "first_at")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch_of(found: list[tuple[int, ...]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict(
-                {name: pa.array([f[c] for f in found], pa.int64()) for c, name in enumerate(names)})
-
-        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
-        found: list[tuple[int, ...]] = []
-        for _, group in groupby(rows, key=lambda r: r[:3]):
-            found += similar_places([r[3:] for r in group], share)
-            if len(found) > 10_000:
-                yield batch_of(found)
-                found = []
-        yield batch_of(found)
-
-    return (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(run, ", ".join(f"{name} bigint" for name in names)))
+        for group, table in _whole_groups(batches, ["key", "i", "j"]):
+            ids, at = table.column("id").to_numpy(), table.column("at").to_numpy()
+            around = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.int32).reshape(len(ids), -1)
+            found, start, end, first = similar_places(group, ids, around, share)
+            yield pa.RecordBatch.from_pydict({
+                "id": ids[found], "at": at[found], "start": at[found] - AROUND + start,
+                "end": at[found] - AROUND + end + GRAM - 1, "first_id": ids[first], "first_at": at[first]})
+
+    return (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id", "at")
+            .mapInArrow(run, "id bigint, at bigint, start bigint, end bigint, first_id bigint, first_at bigint"))
 
 
 def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
