@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from ..sources.tables import read_table
 from . import (benchmark_hits, bpe, license_scan, near_copies, repeated_passages, secrets, toxicity, url_filter,
-               vector_search, warc)
+               vector_search, warc, word_runs)
 
 
 def _digest(parts: Column) -> Column:
@@ -117,3 +117,19 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     return benchmark_hits.with_hit_counts(found).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         _digest(F.col("items")).alias("items_sha256"), "contaminated")
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: their number, the strongest one, and digests.
+
+    One digest covers the runs, a line of start, length and period each; the
+    other covers the text with every run cut to its first period.
+    """
+    found = word_runs.find_runs(documents).withColumn("strongest", word_runs.strongest(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), best["start"].alias("start"),
+        best["length"].alias("length"), best["period"].alias("period"),
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
