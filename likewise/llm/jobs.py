@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import (benchmark_hits, bpe, license_scan, near_copies, repeated_passages, secrets, toxicity, url_filter,
-               vector_search, warc, word_runs)
+from . import (benchmark_hits, bpe, license_scan, near_copies, repeated_passages, secrets, token_alignment, toxicity,
+               url_filter, vector_search, warc, word_runs)
 
 
 def _digest(parts: Column) -> Column:
@@ -133,3 +133,12 @@ def run_digests(documents: DataFrame) -> DataFrame:
         best["length"].alias("length"), best["period"].alias("period"),
         F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how common their links are in the whole table."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    aligned = token_alignment.align(documents, token_alignment.load_models(spark)).drop("text")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
