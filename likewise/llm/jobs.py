@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import (benchmark_hits, bpe, license_scan, near_copies, repeated_passages, secrets, token_alignment, toxicity,
-               url_filter, vector_search, warc, word_runs)
+from . import (benchmark_hits, bpe, license_scan, near_copies, packing, repeated_passages, secrets, token_alignment,
+               toxicity, url_filter, vector_search, warc, word_runs)
 
 
 def _digest(parts: Column) -> Column:
@@ -142,3 +142,11 @@ def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens packed into sequences of 2,048, each document followed by id 0."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.cut_documents(documents, packing.load_vocabulary(spark))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
