@@ -15,7 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,27 +29,14 @@ from ..session import cut_lineage
 from .bpe import token_bytes
 from .text import built_once, slices, small_batches
 
-KEPT_BYTES = 48 << 20
+KEPT_WORDS = 150_000
 _WORD_END = re.compile("(?<=[^\\s▁]) (?=\\S)")
 _ADDED = ("groups", "n_a", "n_b", "n_groups", "link_block", "link_places", "link_times", "link_pairs")
+Word = tuple[str, bytes, int, int]  # its groups, its links (two ids each), and its tokens of both tokenizers
 
 
-class Word:
-    """One word's tokens in groups that end at the same byte, and its pairs of overlapping tokens."""
-
-    __slots__ = ("n_a", "n_b", "groups", "links")
-
-    def __init__(self, a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]):
-        groups, links, i, j, begun_a, begun_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links += a[i], b[j]
-            ahead = a_ends[i] - b_ends[j]
-            if not ahead:
-                groups.append(",".join(map(str, a[begun_a:i + 1])) + "|" + ",".join(map(str, b[begun_b:j + 1])))
-                begun_a, begun_b = i + 1, j + 1
-            i, j = i + (ahead <= 0), j + (ahead >= 0)
-        self.n_a, self.n_b, self.groups = len(a), len(b), ";".join(groups)
-        self.links = np.array(links, "<u4").tobytes()
+def _pairs(offsets: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2).T
 
 
 class Aligner(dict):
@@ -57,45 +44,81 @@ class Aligner(dict):
 
     def __init__(self, models: tuple[str, bytes]):
         super().__init__()
-        self.a, self.a_bytes = Tokenizer.from_str(models[0]), token_bytes(models[0])
+        self.a, a_bytes = Tokenizer.from_str(models[0]), token_bytes(models[0])
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=models[1])
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.whole = any("▁" in piece.lstrip("▁") for piece in pieces)
+        self.a_bytes = [a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)]
         self.b_bytes = [bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.whole = any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(len(self.b_bytes)))
-        self.kept = 0
+                        for i, piece in enumerate(pieces)]
+        self.lengths = [np.array(list(map(len, held))) for held in (self.a_bytes, self.b_bytes)]
+        self.numbers = [np.array([f"{i}{sign}" for i in range(len(held))], object)
+                        for held, sign in ((self.a_bytes, ","), (self.a_bytes, "|"), (self.b_bytes, ","), (self.b_bytes, ";"))]
+        self.older: dict[str, Word | None] = {}
 
     def _learn(self, words: list[str]) -> None:
-        encoded = self.a.encode_batch([" " + word for word in words], add_special_tokens=False)
-        spans = self.b.encode(words, return_type="proto", num_threads=1)
-        for word, of_a, of_b in zip(words, encoded, spans):
-            text, a, pieces = f" {word}", of_a.ids, list(of_b.pieces)
-            b, raw = [p.id for p in pieces], text.encode()
-            a_held, b_held = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(a_held) != raw or b"".join(b_held) != raw:
-                self[word] = None
-                continue
-            byte_at = range(len(raw) + 1) if len(raw) == len(text) else [0, *accumulate(len(c.encode()) for c in text)]
-            a_ends, offsets = [], of_a.offsets
-            for (_, end), (later, _), held in zip(offsets, [*offsets[1:], (len(text), 0)], a_held):
-                inside = later < end  # the next token begins in the same character
-                a_ends.append((a_ends[-1] if a_ends else 0) + len(held) if inside else byte_at[end])
-            b_ends: list[int] = []
-            for piece, held in zip(pieces, b_held):
-                inside = piece.begin == piece.end  # no characters of its own: part of one, or the added space
-                b_ends.append((b_ends[-1] if b_ends else 0) + len(held) if inside else piece.end + 1)
-            self[word] = found = Word(a, a_ends, b, b_ends)
-            self.kept += 300 + len(found.groups) + len(found.links)
+        """Align words that neither begin nor end with white space, as one text; or a single word of any kind."""
+        text = " " + " ".join(words)
+        raw = np.frombuffer(text.encode(), np.uint8)
+        encoded, spans = self.a.encode(text, add_special_tokens=False), self.b.encode(
+            text[1:].encode(), return_type="offset_mapping")
+        a, b = np.array(encoded.ids), np.array(spans["ids"])
+        if any(b"".join(map(held.__getitem__, ids.tolist())) != raw.tobytes()
+               for ids, held in ((a, self.a_bytes), (b, self.b_bytes))):
+            if len(words) == 1:
+                self[words[0]] = None
+            else:
+                self._learn(words[:len(words) // 2])
+                self._learn(words[len(words) // 2:])
+            return
+        characters = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw))
+        begin, end = _pairs(encoded.offsets)
+        inside = np.append(begin[1:] < end[:-1], False)  # the next token begins in the same character
+        a_ends = np.where(inside, np.cumsum(self.lengths[0][a]), characters[end])
+        begin, end = _pairs(spans["offsets"])
+        inside = begin == end  # no character of its own: a byte of one, or the added space
+        b_ends = np.where(inside, np.cumsum(self.lengths[1][b]), end + 1)
+
+        # between two neighbouring ends lies the overlap of exactly one pair of tokens
+        seen = np.zeros((2, len(raw) + 1), np.int64)
+        seen[0, a_ends] = seen[1, b_ends] = 1
+        ends, groups = np.flatnonzero(seen.any(0)), np.cumsum(seen.all(0))
+        a_before, b_before = np.cumsum(seen, 1) - seen
+        links = np.stack((a[a_before[ends]], b[b_before[ends]]), 1).astype("<u4").tobytes()
+        a_last, b_last = seen[1, a_ends] == 1, seen[0, b_ends] == 1
+        # a group's tokens of the first kind stand before those of the second
+        cuts = np.flatnonzero(seen.all(0))
+        a_group, b_group = groups[a_ends] - a_last, groups[b_ends] - b_last
+        b_earlier = np.concatenate(([0], b_before[cuts] + 1))[a_group]
+        a_earlier = (a_before[cuts] + 1)[b_group]
+        parts = np.empty(len(a) + len(b), object)
+        parts[np.arange(len(a)) + b_earlier] = np.where(a_last, self.numbers[1][a], self.numbers[0][a])
+        parts[np.arange(len(b)) + a_earlier] = np.where(b_last, self.numbers[3][b], self.numbers[2][b])
+        parts = parts.tolist()
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        a_until, b_until, until = (np.searchsorted(e, word_ends, "right").tolist() for e in (a_ends, b_ends, ends))
+        i = j = at = 0
+        for word, i_end, j_end, at_end in zip(words, a_until, b_until, until):
+            self[word] = "".join(parts[i + j:i_end + j_end]), links[8 * at:8 * at_end], i_end - i, j_end - j
+            i, j, at = i_end, j_end, at_end
 
     def align(self, texts: list[str]) -> list[list[Word]]:
         """The aligned words of every text; none for a text that a tokenizer does not give back."""
-        if self.kept > KEPT_BYTES:
+        if len(self) > KEPT_WORDS:
+            self.older = dict(self)
             self.clear()
-            self.kept = 0
         split = [[text] if self.whole else _WORD_END.split(text) for text in texts]
-        fresh = list({word for text in split for word in text if word not in self})
-        for start in range(0, len(fresh), 2000):
-            self._learn(fresh[start:start + 2000])
+        plain = []
+        for word in set().union(*split) - self.keys():
+            if word in self.older:
+                self[word] = self.older[word]
+            elif word and not (word[0].isspace() or word[-1].isspace() or "▁" in word or self.whole):
+                plain.append(word)
+            else:
+                self._learn([word])
+        for start in range(0, len(plain), 2000):
+            self._learn(plain[start:start + 2000])
         found = [list(map(self.__getitem__, text)) if text != [""] else [] for text in split]
         return [[] if None in words else words for words in found]
 
@@ -133,24 +156,33 @@ def align(documents: DataFrame, models, text_column: str = "text") -> DataFrame:
             if not batch.num_rows:
                 continue
             aligner = built_once(models, Aligner)
-            groups, counts, linked = [], [], []
+            groups, counts, different, held, often = [], [], [np.empty(0, np.uint64)], [], []
             for _, rows in slices(batch.column(text_column)):
+                linked = []
                 for words in aligner.align([row.decode() for row in rows]):
-                    groups.append(";".join([w.groups for w in words]))
-                    counts.append((sum([w.n_a for w in words]), sum([w.n_b for w in words])))
-                    linked.append(np.frombuffer(b"".join([w.links for w in words]), "<u8"))
-            sizes = [len(links) for links in linked]
-            pairs, place, times = np.unique(np.concatenate(linked), return_inverse=True, return_counts=True)
-            held, often = zip(*(np.unique(p, return_counts=True) for p in np.split(place, np.cumsum(sizes)[:-1])))
+                    text, links, n_a, n_b = zip(*words) if words else ((), (), (), ())
+                    groups.append("".join(text)[:-1])
+                    linked.append(np.frombuffer(b"".join(links), "<u8"))
+                    counts.append((sum(n_a), sum(n_b), len(linked[-1])))
+                pairs, place = np.unique(np.concatenate(linked), return_inverse=True)
+                place += sum(map(len, different))
+                different.append(pairs)
+                for own in np.split(place, np.cumsum(list(map(len, linked)))[:-1]):
+                    places, times = np.unique(own, return_counts=True)
+                    held.append(places)
+                    often.append(times.astype("<u4"))
+            pairs, place = np.unique(np.concatenate(different), return_inverse=True)
+            held = [place[own].astype("<u4") for own in held]
+            times = np.bincount(np.concatenate(held), np.concatenate(often), len(pairs)).astype(np.int64)
             table = pa.StructArray.from_arrays(
                 [pa.array((pairs & 0xFFFFFFFF).astype("i4")), pa.array((pairs >> 32).astype("i4")), pa.array(times)],
                 names=["a", "b", "times"])
             first = pa.ListArray.from_arrays(pa.array([0] + [len(table)] * batch.num_rows, pa.int32()), table)
-            n_a, n_b = np.array(counts, np.int64).T
+            n_a, n_b, n_links = np.array(counts, np.int64).T
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(groups), pa.array(n_a), pa.array(n_b), pa.array(n_a + n_b - sizes),
-                 pa.array(np.full(batch.num_rows, block)), pa.array([h.astype("<u4").tobytes() for h in held]),
-                 pa.array([o.astype("<u4").tobytes() for o in often]), first], names=[*batch.schema.names, *_ADDED])
+                [*batch.columns, pa.array(groups), pa.array(n_a), pa.array(n_b), pa.array(n_a + n_b - n_links),
+                 pa.array(np.full(batch.num_rows, block)), pa.array([own.tobytes() for own in held]),
+                 pa.array([own.tobytes() for own in often]), first], names=[*batch.schema.names, *_ADDED])
             block += 1
 
     return small_batches(others).mapInArrow(
