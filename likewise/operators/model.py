@@ -117,15 +117,14 @@ def gradients(examples: DataFrame, params: DataFrame, head: Head, width: int) ->
     scored = score(examples, params, head)
     e = F.col("probability") - F.col("label")
     ew = e * F.lit(head.weight)
-    parts = [
-        scored.select(F.lit("input").alias("side"), F.col("business_input").alias("business_idx"),
-                      F.transform("_tgt", lambda x: x * ew).alias("g")),
-        scored.select(F.lit("target").alias("side"), F.col("business_target").alias("business_idx"),
-                      F.transform("_in", lambda x: x * ew).alias("g")),
-        scored.select(F.lit("head").alias("side"), F.lit(-1).cast("bigint").alias("business_idx"),
-                      F.array(e * F.col("dot"), e, F.lit(1.0)).alias("g")),
-    ]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    def row(side: str, key, values):
+        return F.struct(F.lit(side).alias("side"), key.cast("bigint").alias("business_idx"), values.alias("g"))
+
+    rows = scored.select(F.inline(F.array(
+        row("input", F.col("business_input"), F.transform("_tgt", lambda x: x * ew)),
+        row("target", F.col("business_target"), F.transform("_in", lambda x: x * ew)),
+        row("head", F.lit(-1), F.array(e * F.col("dot"), e, F.lit(1.0))))))
     n = max(width, 3)
     return rows.groupBy("side", "business_idx").agg(
         F.array(*[F.sum(F.try_element_at("g", F.lit(k + 1))) for k in range(n)]).alias("g"))

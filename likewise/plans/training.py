@@ -1,10 +1,11 @@
 """Training the embedding model end to end, with validation, model selection and resume.
 
-Every training batch gives one synchronous Adam update, which sums the gradients
-of all its examples in one aggregation, so the updates grow with the table.  With
-``steps_per_epoch`` the batches are dealt to that many larger steps instead, by
-``batch_id`` modulo the step count.  Parameters stay in DataFrames and are written to the shared folder after every
-step, so a lost executor never forces a replay of earlier steps.
+An Adam update is made for every batch of examples, so the updates grow with the
+table.  Tasks make them side by side on disjoint blocks of both vector tables, in
+as many rounds as there are blocks (``operators.block_training``).  With ``steps_per_epoch`` the
+batches are dealt to that many synchronous updates of the whole model instead, by ``batch_id``
+modulo the step count.  Parameters are written to the shared folder after every
+round or step, so a lost executor never forces a replay of earlier ones.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators import block_training as K
 from ..operators import indexing as I
 from ..operators import model as M
 from ..operators import sampling as S
 from ..operators.baskets import build_interactions
 from ..operators.selection import DEFAULT_PATIENCE
-from ..session import cut_lineage
+from ..session import cut_lineage, drop_scratch
 from ..sources import model_store
 from ..sources.reviews import conform_reviews
 from ..sources.tables import path_exists, read_text_file, write_text_file
@@ -88,7 +90,7 @@ def _latest_state(spark, state_dir: str | None, epochs_limit: int):
 def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs: int = 2,
         steps_per_epoch: int | None = None, learning_rate: float = M.LEARNING_RATE,
         seed: int = S.DEFAULT_SEED, patience: int = DEFAULT_PATIENCE,
-        state_dir: str | None = None) -> FitResult:
+        state_dir: str | None = None, blocks: int | None = None) -> FitResult:
     """Train for ``epochs`` epochs, validating after each, keeping the best by validation loss.
 
     With ``state_dir`` every finished epoch is saved there (parameters, head,
@@ -108,8 +110,10 @@ def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs:
             f"{data.split.validation_end - data.split.validation_start} validation users, "
             f"batch size {data.batch_size}")
     steps = max(1, min(steps_per_epoch or n_train, n_train))
+    blocks = blocks or K.block_count(data.items.size)
     history: list[dict] = []
     best_params, best_head, best_epoch, best_loss, best_model = params, head, None, None, None
+    best_written = last_written = None
     wait, start = 0, 0
     resumed = _latest_state(spark, state_dir, epochs)
     if resumed is not None:
@@ -126,13 +130,18 @@ def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs:
     stopped = bool(history and history[-1].get("stopped"))
     for epoch in range(start, epochs):
         ex = cut_lineage(examples(data, 1, seed, epoch))
-        train_ex = ex.where(F.col("split") == "train").withColumn(
-            "_step", F.pmod(F.col("batch_id"), F.lit(steps)))
-        for step in range(steps):
-            updated, head = M.train_step(params, train_ex.where(F.col("_step") == step), head, width,
-                                         learning_rate)
-            params = cut_lineage(updated)
-            M.release(updated)
+        train_ex = ex.where(F.col("split") == "train")
+        if steps_per_epoch is None:
+            cells = K.write_cells(train_ex, blocks)
+            params, head, written = K.train_epoch(params, cells, head, blocks, data.batch_size, width, learning_rate)
+            drop_scratch(spark, cells)
+        else:
+            written = None
+            for step in range(steps):
+                own = train_ex.where(F.pmod(F.col("batch_id"), F.lit(steps)) == step)
+                updated, head = M.train_step(params, own, head, width, learning_rate)
+                params = cut_lineage(updated)
+                M.release(updated)
         rows = {r["split"]: r for r in M.evaluate(ex, params, head).collect()}
         train_row, val_row = rows.get("train"), rows.get("validation")
         val_loss = val_row["loss"] if val_row else None
@@ -144,7 +153,9 @@ def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs:
             "weight": head.weight, "bias": head.bias,
         }
         improved = val_loss is not None and val_loss == val_loss and (best_loss is None or val_loss < best_loss)
+        replaced, last_written = [last_written], written
         if improved:
+            replaced, best_written = [*replaced, best_written], written
             best_params, best_head, best_epoch, best_loss, wait = params, head, epoch, val_loss, 0
         elif val_loss is not None:
             wait += 1
@@ -158,6 +169,8 @@ def fit(data: TrainingData, params: DataFrame, head: M.Head, width: int, epochs:
             write_text_file(spark, f"{_state_path(state_dir, epoch)}/metrics.json", json.dumps(
                 {"history": history, "best_epoch": best_epoch, "best_loss": best_loss, "best_model": best_model,
                  "model": model, "wait": wait, "stopped": stopped}))
+        for path in {*replaced} - {None, written, best_written}:
+            drop_scratch(spark, path)
         if stopped:
             break
     metrics = spark.createDataFrame(

@@ -58,6 +58,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_written: set[str] = set()
+
+
+def write_scratch(df, path: str, partition_by: tuple[str, ...] = ()):
+    """Write a working table to a ``scratch_path`` and read it back; ``drop_scratch`` may remove it."""
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    _written.add(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a table that ``write_scratch`` wrote in this run, once nothing reads it any more."""
+    if path not in _written:
+        raise ValueError(f"not written by this run: {path}")
+    _written.remove(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def cut_lineage(df):
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -36,19 +36,39 @@ def test_learns_planted_communities(planted):
     assert same >= 0.6  # chance is 9/39
 
 
-def test_every_training_batch_gives_an_update(planted, monkeypatch):
-    steps = []
+def test_blocks_learn_planted_communities_with_an_update_for_every_batch(planted):
+    params, head = T.fresh_model(planted, 5, 42)
+    one, four = (T.fit(planted, params, head, 5, epochs=3, blocks=n) for n in (1, 4))
+    assert one.head.t == (one.best_epoch + 1) * planted.split.batches("train", 100)
+    by_batch = T.fit(planted, params, head, 5, epochs=3, steps_per_epoch=planted.split.batches("train", 100))
+    losses = [min(m.val_loss for m in fit.metrics.collect()) for fit in (one, four, by_batch)]
+    assert losses[0] <= losses[2] * 1.02
+    assert losses[1] <= losses[2] * 1.15  # blocks of ten businesses see few examples at a time
+    for fit in (one, four):
+        ranked = N.knn_exact(T.published_vectors(fit.params), 5).collect()
+        assert sum(r.business_id[:2] == r.neighbor_id[:2] for r in ranked) / len(ranked) >= 0.6
+
+
+def test_written_tables_follow_the_blocks_and_old_ones_are_removed(planted, monkeypatch):
+    written, dropped = [], []
+    write, drop = T.K.write_scratch, T.K.drop_scratch
+    monkeypatch.setattr(T.K, "write_scratch", lambda df, path, **o: written.append(path) or write(df, path, **o))
+    for module in (T, T.K):
+        monkeypatch.setattr(module, "drop_scratch", lambda spark, path: dropped.append(path) or drop(spark, path))
+    params, head = T.fresh_model(planted, 5, 42)
+    result = T.fit(planted, params, head, 5, epochs=2, blocks=3)
+    assert len(written) == 2 * (1 + 3)
+    assert len(set(written) - set(dropped)) <= 2  # the last and the best parameters
+    assert result.params.count() == 2 * planted.items.size
 
-    def count_batches(params, examples, head, width, learning_rate):
-        steps.append([r.batch_id for r in examples.select("batch_id").distinct().collect()])
-        return params, head
 
-    monkeypatch.setattr(T.M, "train_step", count_batches)
-    monkeypatch.setattr(T.M, "release", lambda frame: None)
+def test_shares_of_a_large_cell_are_averaged(planted):
     params, head = T.fresh_model(planted, 5, 42)
-    T.fit(planted, params, head, 5, epochs=1)
-    assert len(steps) == planted.split.batches("train", 100) > 4
-    assert all(len(batches) == 1 for batches in steps)
+    cells = T.K.write_cells(T.examples(planted).where("split = 'train'"), 2)
+    whole, _, _ = T.K.train_epoch(params, cells, head, 2, 100, 5)
+    shared, merged, _ = T.K.train_epoch(params, cells, head, 2, 100, 5, share=100)
+    assert shared.count() == whole.count() == 2 * planted.items.size
+    assert merged.t < head.t + planted.split.batches("train", 100)  # shares of a cell ran side by side
 
 
 def test_resume_continues_after_last_saved_epoch(planted, workdir):
