@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ..operators import model as M
 from ..operators import neighbors as N
+from ..operators.co_likes import co_liked_neighbors as co_liked
 from ..plans.publish import publish_neighbors
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from . import common
+from .baskets import INTERACTIONS_SQL
 from .model import RUN_SQL
 
 
@@ -32,6 +34,17 @@ SELECT business_id, CAST(rank AS INTEGER) AS rank, neighbor_id, cosine FROM r WH
 
 KNN_EXACT_SQL = knn_exact_sql()
 
+CO_LIKED_NEIGHBORS_SQL = f"""
+WITH e AS (SELECT * FROM ({INTERACTIONS_SQL}) WHERE user_id IS NOT NULL),
+n AS (SELECT business_id, count(*) AS likes FROM e GROUP BY 1),
+p AS (SELECT a.business_id, b.business_id AS neighbor_id, count(*) AS shared
+      FROM e a JOIN e b ON a.user_id = b.user_id AND a.business_id <> b.business_id GROUP BY 1, 2),
+c AS (SELECT p.*, shared / sqrt(CAST(x.likes * y.likes AS DOUBLE)) AS cosine
+      FROM p JOIN n x ON x.business_id = p.business_id JOIN n y ON y.business_id = p.neighbor_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY round(cosine, 9) DESC, neighbor_id) AS rank FROM c)
+SELECT business_id, CAST(rank AS INTEGER) AS rank, neighbor_id, shared, cosine FROM r WHERE rank <= 5
+"""
+
 NEIGHBOR_LISTS_SQL = f"""
 SELECT v.business_id,
        coalesce(list(k.neighbor_id ORDER BY k.rank) FILTER (WHERE k.neighbor_id IS NOT NULL), [])
@@ -95,3 +108,8 @@ def neighbor_publish(spark: SparkSession, root: str, path: str | None = None) ->
     """Five approximate nearest neighbours per business, written as the lookup artifact."""
     target = path or scratch_path(spark, "neighbors")
     return publish_neighbors(_targets(spark, root), target)
+
+
+def co_liked_neighbors(spark: SparkSession, root: str) -> DataFrame:
+    """Each business's five others whose likers overlap most with its own, without any model."""
+    return co_liked(cut_lineage(common.interactions(spark, root)))

@@ -30,22 +30,27 @@ def parse_requests(requests: DataFrame, within_watermark: bool = False, keep_bod
     """
     once = (requests.dropDuplicatesWithinWatermark(["request_id"]) if within_watermark
             else requests.dropDuplicates(["request_id"]))
+    return parse_bodies(once, keep_body)
+
+
+def parse_bodies(requests: DataFrame, keep_body: bool = False) -> DataFrame:
+    """The columns of ``parse_requests`` for every row, repeated ids included."""
     valid = is_json_object(F.col("body"))
     field = parse_object(F.col("body"), "business_id string")["business_id"]
-    return once.select(
+    return requests.select(
         "request_id", "received_at", valid.alias("valid"),
         (valid & object_has_key(F.col("body"), "business_id")).alias("has_key"),
         F.when(valid, field).alias("business_id"), *(["body"] if keep_body else []))
 
 
-def respond(parsed: DataFrame, neighbor_lists: DataFrame) -> DataFrame:
-    """Answer each valid request from the neighbour lists (left join on the exact id)."""
+def respond(parsed: DataFrame, neighbor_lists: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Answer each valid request from the neighbour lists (left join on the exact id), with the ``keep`` columns."""
     lists = neighbor_lists.select(F.col("business_id").alias("_known"), "recommended_business_ids")
     joined = parsed.join(lists, parsed["business_id"] == lists["_known"], "left")
     hit = F.col("_known").isNotNull()
     message = F.concat(F.coalesce(F.col("business_id"), F.lit(NULL_ID_TEXT)), F.lit(MISSING_SUFFIX))
     return joined.select(
-        "request_id", "business_id",
+        "request_id", *keep, "business_id",
         F.when(hit, F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("code"),
         F.when(hit, F.col("recommended_business_ids")).alias("recommended_business_ids"),
         F.when(hit, F.lit(None).cast("string")).otherwise(message).alias("message"))

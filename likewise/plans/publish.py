@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import model as M
 from ..operators import neighbors as N
-from ..sources.artifacts import export_neighbors, import_neighbors
+from ..session import cut_lineage
+from ..sources import model_store, table_store
+from ..sources.artifacts import export_embeddings, export_neighbors, import_neighbors
+from . import training as T
 
 
 def publish_neighbors(targets: DataFrame, path: str, k: int = N.DEFAULT_K, exact: bool = False,
@@ -20,3 +24,20 @@ def publish_neighbors(targets: DataFrame, path: str, k: int = N.DEFAULT_K, exact
     lists = N.neighbor_lists(ranked, targets)
     export_neighbors(lists, path, form, shards)
     return import_neighbors(targets.sparkSession, path, form)
+
+
+def train_published(spark: SparkSession, store: str, out: str, epochs: int = 2, batch_size: int = T.I.BATCH_SIZE,
+                    width: int = M.DEFAULT_WIDTH, seed: int = 42) -> DataFrame:
+    """Train from the tables ``data``, ``users`` and ``business_ids`` of one publication under ``store``.
+
+    Writes the kept model to ``<out>/model`` and the JSON artifacts to ``<out>/embeddings`` and
+    ``<out>/neighbors``.  Returns each business with its vector and its five nearest.  Fails by name where
+    a table is missing.
+    """
+    data = T.prepare_tables(*table_store.read_together(spark, store, ("data", "users", "business_ids")), batch_size)
+    params, head = T.fresh_model(data, width, seed)
+    result = T.fit(data, params, head, width, epochs, seed=seed)
+    model_store.save_model(result.params, result.head, f"{out}/model")
+    embeddings = cut_lineage(T.published_vectors(result.params))
+    export_embeddings(embeddings, f"{out}/embeddings")
+    return embeddings.join(publish_neighbors(embeddings, f"{out}/neighbors"), "business_id")

@@ -45,8 +45,14 @@ class TrainingData:
 def prepare(reviews: DataFrame, batch_size: int = I.BATCH_SIZE) -> TrainingData:
     """Interactions, dense indexes, split, batches and the encoded baskets of batched users."""
     edges = cut_lineage(build_interactions(conform_reviews(reviews)))
-    users = I.user_index(edges)
-    items = I.item_index(edges)
+    return prepare_tables(edges, edges, edges, batch_size)
+
+
+def prepare_tables(edges: DataFrame, user_ids: DataFrame, business_ids: DataFrame,
+                   batch_size: int = I.BATCH_SIZE) -> TrainingData:
+    """The same from the three tables that the ETL publishes; interactions without a user are not trained on."""
+    users = I.user_index(user_ids)
+    items = I.item_index(business_ids)
     split = I.split_bounds(users.size)
     batches = I.user_batches(users.frame, split, batch_size)
     baskets = I.batch_baskets(batches, edges).join(items.frame, "business_id", "inner")

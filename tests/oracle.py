@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["reviews", "review_feed", "lookup_requests", "neighbor_index", "model_vectors",
-          "train_checkpoints"]
+          "train_checkpoints", "lookup_retries", "city_businesses", "city_reviews", "city_feed"]
 
 
 def duck(root: str):

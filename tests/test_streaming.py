@@ -12,6 +12,7 @@ from likewise.operators.lookup import lookup
 from likewise.sources.tables import read_table
 from likewise.streaming.basket_stream import current_baskets, start_basket_stream
 from likewise.streaming.feed_stream import read_ingested, start_feed_ingest
+from likewise.streaming.first_answers import start_first_answers
 from likewise.streaming.lookup_stream import read_responses, start_lookup_stream
 
 
@@ -104,3 +105,25 @@ def test_basket_stream_equals_batch_baskets(spark, workdir):
     want = B.active_baskets(B.user_baskets(B.positive_reviews(typed_reviews(feed))))
     assert got == sorted(map(tuple, want.collect()), key=str)
     assert {g[0] for g in got} == {"ua", None, "uc"}
+
+
+def test_a_late_repeat_is_not_answered_and_a_broken_body_keeps_its_id_free(spark, workdir):
+    at = dt.datetime(2022, 5, 1)
+    # made-up requests: id 1 comes again twice, id 2 first arrives cut off, id 3 never arrives whole
+    days = [[(1, 5, '{"business_id":"b"}'), (1, 2, '{"business_id":"a"}'), (2, 3, '{"business_id":'), (3, 4, "[]")],
+            [(1, 60 * 24 * 40, '{"business_id":"b"}'), (2, 60 * 24 * 41, '{"business_id":null}')],
+            [(2, 60 * 24 * 80, '{"business_id":"a"}'), (4, 60 * 24 * 81, '{"business_id":"B"}')]]
+    lists = spark.createDataFrame([("a", ["x", "y"]), ("b", [])], "business_id string, recommended_business_ids array<string>")
+    incoming, out, progress = (os.path.join(workdir, name) for name in ("incoming", "out", "progress"))
+    for rows in days:
+        (spark.createDataFrame([(i, at + dt.timedelta(minutes=m), body) for i, m, body in rows],
+                               "request_id long, received_at timestamp, body string")
+         .coalesce(1).write.mode("append").parquet(incoming))
+        _run(start_first_answers(spark, incoming, lists, out, progress))
+    _run(start_first_answers(spark, incoming, lists, out, progress))
+    got = {r.request_id: (r.received_at - at, r.code, r.recommended_business_ids, r.message)
+           for r in spark.read.parquet(out).collect()}
+    assert spark.read.parquet(out).count() == 3
+    assert got == {1: (dt.timedelta(minutes=2), "SUCCESS", ["x", "y"], None),
+                   2: (dt.timedelta(days=41), "FAILURE", None, "None does not exist"),
+                   4: (dt.timedelta(minutes=60 * 24 * 81), "FAILURE", None, "B does not exist")}
