@@ -15,6 +15,7 @@ import os
 import re
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 from itertools import groupby
 from struct import pack
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from .text import built_once, slices, small_batches
+from .text import built_once, forget_built, slices, small_batches
 
 CACHED_WORDS = 250_000
 CACHED_PAIRS = 400_000
@@ -182,10 +183,13 @@ def encode(documents: DataFrame, vocabulary, text_column: str = "text", output:
     whole.  A column named like the output is replaced.
     """
     @arrow_udf("binary")
-    def run(texts: pa.Array) -> pa.Array:
-        coder = built_once(vocabulary, Coder)
-        parts = [pa.array([coder.encode(t.decode()) for t in rows], pa.binary()) for _, rows in slices(texts)]
-        return pa.concat_arrays(parts or [pa.array([], pa.binary())])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            coder = built_once(vocabulary, Coder)
+            parts = [pa.array([coder.encode(t.decode()) for t in rows], pa.binary()) for _, rows in slices(texts)]
+            yield pa.concat_arrays(parts or [pa.array([], pa.binary())])
+        coder = None
+        forget_built()  # Spark gives this Python worker to other operators next
 
     return small_batches(documents).withColumn(output, run.asNondeterministic()(text_column))
 

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from ..session import cut_lineage
 from .bpe import token_bytes
-from .text import built_once, slices, small_batches
+from .text import built_once, forget_built, slices, small_batches
 
 KEPT_WORDS = 150_000
 _WORD_END = re.compile("(?<=[^\\s▁]) (?=\\S)")
@@ -184,6 +184,8 @@ def align(documents: DataFrame, models, text_column: str = "text") -> DataFrame:
                  pa.array(np.full(batch.num_rows, block)), pa.array([own.tobytes() for own in held]),
                  pa.array([own.tobytes() for own in often]), first], names=[*batch.schema.names, *_ADDED])
             block += 1
+        aligner = None
+        forget_built()  # Spark gives this Python worker to other operators next
 
     return small_batches(others).mapInArrow(
         run, f"{schema}, groups string, n_a bigint, n_b bigint, n_groups bigint, link_block bigint, link_places binary, "
