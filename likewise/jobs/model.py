@@ -16,6 +16,7 @@ from ..operators.selection import early_stop as early_stop_op
 from ..plans import training as T
 from ..session import cut_lineage, scratch_path
 from ..sources import model_store
+from ..sources.reviews import conform_reviews
 from ..sources.tables import read_table
 from . import common
 from .indexing import ITEM_INDEX_SQL
@@ -322,3 +323,15 @@ def embedding_training(spark: SparkSession, root: str, epochs: int = 2, batch_si
     embeddings = T.published_vectors(result.params)
     export_embeddings(embeddings, f"{out}/embeddings")
     return publish_neighbors(embeddings, f"{out}/neighbors")
+
+
+def training_quality(spark: SparkSession, root: str, epochs: int = 8, batch_size: int = 10,
+                     width: int = M.DEFAULT_WIDTH, seed: int = 42) -> DataFrame:
+    """How often the learned neighbours of a city's businesses share their category, which training never sees."""
+    from ..operators.neighbors import knn_exact
+    from ..operators.usage import category_agreement
+
+    data = T.prepare(conform_reviews(read_table(spark, root, "city_reviews")), batch_size)
+    params, head = T.fresh_model(data, width, seed)
+    vectors = cut_lineage(T.published_vectors(T.fit(data, params, head, width, epochs, seed=seed).params))
+    return category_agreement(knn_exact(vectors), vectors, read_table(spark, root, "city_businesses"))

@@ -66,3 +66,17 @@ def user_recommendations(reviews: DataFrame, neighbor_lists: DataFrame, k: int =
     order = Window.partitionBy("user_id").orderBy(F.desc("votes"), "business_id")
     return (fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("user_id", "rank", "business_id", "votes"))
+
+
+def category_agreement(ranked: DataFrame, businesses: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category: its businesses, their neighbours of known category, and those of the same one.
+
+    ``ranked`` holds ``business_id, neighbor_id`` and ``businesses`` the ids searched.  Null categories count as unknown.
+    """
+    known = categories.where(F.col("category").isNotNull()).select("business_id", "category")
+    own = businesses.select("business_id").distinct().join(known, "business_id")
+    other = known.select(F.col("business_id").alias("neighbor_id"), F.col("category").alias("_other"))
+    found = ranked.select("business_id", "neighbor_id").join(other, "neighbor_id")
+    return own.join(found, "business_id", "left").groupBy("category").agg(
+        F.count_distinct("business_id").alias("businesses"), F.count("_other").alias("neighbors"),
+        F.count_if(F.col("_other") == F.col("category")).alias("same_category"))

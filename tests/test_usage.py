@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 
 from likewise.jobs import usage as J
+from likewise.jobs.model import training_quality
 from likewise.operators import usage as U
 
 from .oracle import assert_same
@@ -53,3 +54,17 @@ def test_small_cases(spark):
     found = {(r.business_id, r.requests, r.listed, r.trainable)
              for r in U.unserved_demand(requests, _lists(spark), reviews).collect()}
     assert found == {("b", 1, True, True), ("B", 1, False, False), (None, 2, False, False)}
+
+
+def test_learned_neighbours_mostly_share_the_category(spark, sf001):
+    rows = training_quality(spark, sf001).collect()
+    assert len(rows) == 8 and all(r.businesses > 0 for r in rows)
+    assert 2 * sum(r.same_category for r in rows) >= sum(r.neighbors for r in rows)
+
+
+def test_category_agreement_ignores_unknown_categories(spark):
+    ranked = spark.createDataFrame([("a", "b"), ("a", "c"), ("a", "x"), ("b", "a"), ("x", "a")], "business_id string, neighbor_id string")
+    ids = spark.createDataFrame([("a",), ("b",), ("c",), ("x",), ("y",)], "business_id string")
+    known = spark.createDataFrame([("a", "p"), ("b", "p"), ("c", "q"), ("x", None), ("z", "r")], "business_id string, category string")
+    got = {tuple(r) for r in U.category_agreement(ranked, ids, known).collect()}
+    assert got == {("p", 2, 3, 2), ("q", 1, 0, 0)}
