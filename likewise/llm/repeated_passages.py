@@ -87,6 +87,8 @@ def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
                 for i in range(len(rows)):
                     own = lists[start + i].values
                     at, key, blocks = (own.field(c).to_numpy() for c in range(3))
+                    held = at < offsets[i + 1] - offsets[i]  # others stand in a longer text of the same id
+                    at, key, blocks = at[held], key[held], blocks[held]
                     padded = np.pad(short[offsets[i]:offsets[i + 1]], AROUND)
                     around = np.lib.stride_tricks.sliding_window_view(padded, 2 * AROUND)[at]
                     yield pa.RecordBatch.from_pydict({
@@ -231,7 +233,8 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: s
     ``first_seen_in``, the ids where the passages stand first.  The first
     occurrence, by id, is kept; those in later documents are marked removed.
     Null, empty and short texts hold no passage, and rows with a null id are
-    left out.  Rows that repeat an id with equal text count once.
+    left out.  Rows that repeat an id count as one document, which holds the
+    passages of all its texts.
     """
     texts = small_batches(documents).select(F.col(id_column).cast("bigint").alias("id"),
                              F.col(text_column).alias("text")).where("id is not null and text is not null")

@@ -251,3 +251,12 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").count()
     assert docs * 0.5 < kept.count() < docs
     assert hashlib.sha256(kept.first()["tokens"]).hexdigest()
+
+
+def test_repeated_ids_with_texts_of_different_length_hold_their_passages(spark):
+    passage = sentence(0, 90)
+    rows = [(1, sentence(1000, 400) + " " + passage), (1, "short text of the same id " + sentence(5000, 40)), (1, ""),
+            (2, sentence(3000, 50) + " " + passage), (3, sentence(7000, 100))]
+    found = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = {r.doc_id: [(p.start, p.end, p.removed) for p in r.passages] for r in found.collect()}
+    assert got == {1: [(400, 490, False)], 2: [(50, 140, True)]}
