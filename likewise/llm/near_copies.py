@@ -12,9 +12,12 @@ lose no link:
 * What remains falls into small clusters.  Each is multiplied over all its
   n-grams in blocks of bounded size, one task for each pair of blocks.
 
-An n-gram that more than ``PAIRED`` classes start with (a large family of near-
-copies) gives no pairs; it puts its classes into one cluster, whose blocks then
-cover all their pairs.
+An n-gram that more than ``PAIRED`` classes start with (a shared passage, or a
+large family of near-copies) is not counted pair by pair.  Its classes are split
+into blocks by size, and each pair of blocks is compared in one task by sketches:
+bit maps whose differing bits never outnumber the n-grams that two sets do not
+share.  Only classes that the sketches leave possibly similar are linked, each
+once, so unrelated texts around a common passage stay in clusters of their own.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from .text import BLANKS, forget_built, shingle_hashes, slices, small_batches, w
 COMMON = 1 << 16
 PAIRED = 128
 BLOCK = 1024
+SKETCH_BYTES = 8 << 20
 BROADCAST_ROWS = 4_000_000
 _COLUMNS = 2048
 _VALUES = 1 << 19
@@ -68,7 +72,7 @@ def common_grams(documents: DataFrame, text_column: str, k: int, most: int = COM
 
 
 def first_grams(rows: list[bytes], k: int, share: tuple[int, int], common: tuple[np.ndarray, np.ndarray]):
-    """Per text: set size, two sums that identify the set, and the n-grams that a linked text must meet."""
+    """Per text: set size, two sums that identify the set, the n-grams that a linked text must meet, and a sketch."""
     grams, offsets = _grams(rows, k)
     row = np.repeat(np.arange(len(rows)), np.diff(offsets))
     rank = np.zeros(len(grams), np.int64)
@@ -84,7 +88,23 @@ def first_grams(rows: list[bytes], k: int, share: tuple[int, int], common: tuple
     sums = [np.concatenate(([np.uint64(0)], np.cumsum(x))) for x in (grams, grams * grams ^ grams >> np.uint64(7))]
     kept = np.where(sizes > 0, sizes + (-sizes * share[0] // share[1]) + 1, 0)
     keys = grams[np.arange(len(grams)) - ends[row] < kept[row]]
-    return sizes, [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums], keys.view(np.int64), kept
+    identity = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
+    return sizes, identity, keys.view(np.int64), kept, sketches(grams, row, sizes)
+
+
+def sketches(grams: np.ndarray, row: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Bit maps of sets, each bit telling whether an odd number of n-grams falls on it.
+
+    An n-gram that only one of two sets holds changes one bit, so the number of
+    differing bits is at most that of n-grams not shared.  A map has two to four
+    bits for each n-gram, a power of two and at least 64; a wider map is folded
+    by combining its halves.
+    """
+    bits = np.left_shift(1, np.maximum(np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64), 6))
+    ends = np.concatenate(([0], np.cumsum(bits)))
+    place = ends[row] + (grams & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(place, minlength=ends[-1]) & 1).astype(np.uint8)).tobytes()
+    return [odd[a:b] for a, b in zip((ends[:-1] // 8).tolist(), (ends[1:] // 8).tolist())]
 
 
 def _sets(documents: DataFrame, id_column: str, text_column: str, k: int, share: tuple[int, int],
@@ -94,15 +114,16 @@ def _sets(documents: DataFrame, id_column: str, text_column: str, k: int, share:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, rows in slices(batch.column(1)):
-                sizes, (one, two), keys, kept = first_grams(rows, k, share, shared.value)
+                sizes, (one, two), keys, kept, maps = first_grams(rows, k, share, shared.value)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate(([0], np.cumsum(kept))), pa.int32()), pa.array(keys))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(rows)), pa.array(sizes), pa.array(one), pa.array(two), lists],
-                    names=["id", "n", "one", "two", "keys"])
+                    [batch.column(0).slice(start, len(rows)), pa.array(sizes), pa.array(one), pa.array(two), lists,
+                     pa.array(maps, pa.binary())],
+                    names=["id", "n", "one", "two", "keys", "sketch"])
 
     return documents.select(F.col(id_column).cast("bigint").alias("id"), text_column).mapInArrow(
-        run, "id bigint, n bigint, one bigint, two bigint, keys array<bigint>")
+        run, "id bigint, n bigint, one bigint, two bigint, keys array<bigint>, sketch binary")
 
 
 def _enough(overlap: Column, a: Column, b: Column, share: tuple[int, int]) -> Column:
@@ -113,7 +134,7 @@ def _enough(overlap: Column, a: Column, b: Column, share: tuple[int, int]) -> Co
 def _candidates(classes: DataFrame, share: tuple[int, int]) -> DataFrame:
     """Links between classes that may be similar, whose components hold every similar pair."""
     held = classes.select("id", "n", F.size("keys").alias("kept"), F.explode("keys").alias("key"))
-    met = cut_lineage(held.groupBy("key").agg(F.count("*").alias("met"), F.min("id").alias("first")).where("met > 1"))
+    met = cut_lineage(held.groupBy("key").agg(F.count("*").alias("met")).where("met > 1"))
     member = cut_lineage(held.join(met, "key"))
     row = F.struct("id", "n", F.col("kept").cast("bigint").alias("kept"))
     lists = member.where(F.col("met") <= PAIRED).groupBy("key").agg(F.collect_list(row).alias("rows"))
@@ -123,8 +144,61 @@ def _candidates(classes: DataFrame, share: tuple[int, int]) -> DataFrame:
              .groupBy("a", "b").agg(F.count("*").alias("shared")))
     most = F.col("shared") + F.greatest(F.col("a.n") - F.col("a.kept"), F.col("b.n") - F.col("b.kept"))
     likely = pairs.where(_enough(most, F.col("a.n"), F.col("b.n"), share))
-    return likely.select("a.id", F.col("b.id").alias("other")).union(
-        member.where((F.col("met") > PAIRED) & (F.col("id") != F.col("first"))).select("id", "first").distinct())
+    common = member.where(F.col("met") > PAIRED).select("key", "id").join(classes.select("id", "n", "sketch"), "id")
+    return likely.select("a.id", F.col("b.id").alias("other")).union(_possible(common, share))
+
+
+def _possible(common: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Links between classes of a common n-gram that their sketches leave possibly similar.
+
+    A set meets only sets whose sketch is as wide as its own, or wider by the
+    factor that the allowed difference in size gives.
+    """
+    steps = ((share[1] - 1) // share[0]).bit_length()
+    width = F.octet_length("sketch")
+    banded = common.withColumn("band", F.explode(F.array(*(width * (1 << s) for s in range(steps + 1)))))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(width) / SKETCH_BYTES)).cast("int")
+    banded = cut_lineage(banded)
+    counted = cut_lineage(banded.groupBy("key", "band").agg(blocks.alias("blocks")))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
+    placed = (banded.join(counted, ["key", "band"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(others))
+              .select("key", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "n",
+                      "sketch"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n")
+        ids, sizes = table.column("id").to_numpy(), table.column("n").to_numpy()
+        band = table.column("band")[0].as_py()
+        maps = table.column("sketch").to_pylist()
+        own = np.array([len(m) == band for m in maps])
+        first = possible_links(sizes, np.stack([folded(m, max(band >> steps, 8)) for m in maps]), own, share)
+        linked = first != np.arange(len(ids))
+        return pa.table({"a": ids[linked], "b": ids[first[linked]]})
+
+    return placed.groupBy("key", "band", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
+def folded(sketch: bytes, width: int) -> np.ndarray:
+    """A sketch as 64-bit numbers, narrowed to ``width`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, width // 8), 0)
+
+
+def possible_links(sizes: np.ndarray, maps: np.ndarray, own: np.ndarray, share: tuple[int, int]) -> np.ndarray:
+    """Per set, in order of size, the first set that links reach; one set of each pair must be an ``own`` one."""
+    label = np.arange(len(sizes))
+    stops = np.searchsorted(sizes, sizes * share[1] // share[0], "right")
+    for i, stop in enumerate(stops.tolist()):
+        later = np.flatnonzero((label[i + 1:stop] != label[i]) & (own[i + 1:stop] | own[i])) + i + 1
+        if not len(later):
+            continue
+        apart = np.bitwise_count(maps[later] ^ maps[i]).sum(1, dtype=np.int64)
+        both = sizes[later] + sizes[i]
+        near = later[share[1] * (both - apart) >= share[0] * (both + apart)]
+        if len(near):
+            joined = np.union1d(label[near], label[i])
+            label[np.isin(label, joined)] = joined[0]
+    return label
 
 
 def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -238,7 +312,7 @@ def group_near_copies(documents: DataFrame, id_column: str = "doc_id", text_colu
     sets = cut_lineage(_sets(documents, id_column, text_column, k, share, common))
     whole = ("n", "one", "two")
     classes = cut_lineage(sets.where("n > 0 and id is not null").groupBy(*whole).agg(
-        F.min("id").alias("id"), F.min_by("keys", "id").alias("keys")))
+        F.min("id").alias("id"), F.min_by(F.struct("keys", "sketch"), "id").alias("own")).select(*whole, "id", "own.*"))
     clusters = components(_candidates(classes, share))
     links = components(_verified(documents, clusters, id_column, text_column, k, share))
     named = cut_lineage(classes.join(links, F.col("id") == F.col("node"), "left").select(

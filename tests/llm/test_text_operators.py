@@ -6,6 +6,7 @@ import re
 import struct
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -171,6 +172,19 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, k, share):
     assert len(found) == len(texts)
 
 
+def test_sketches_never_exceed_what_two_sets_do_not_share():
+    draw = np.random.default_rng(5)
+    for size, other in ((0, 3), (1, 1), (40, 50), (500, 620), (3000, 3000)):
+        pool = np.unique(draw.integers(1 << 63, size=size + other, dtype=np.uint64))
+        a, b = pool[:size], pool[len(pool) // 4:len(pool) // 4 + other]
+        row = np.repeat([0, 1], [len(a), len(b)])
+        maps = near_copies.sketches(np.concatenate((a, b)), row, np.array([len(a), len(b)]))
+        width = min(map(len, maps))
+        one, two = (near_copies.folded(m, width) for m in maps)
+        apart = int(np.bitwise_count(one ^ two).sum())
+        assert apart <= len(np.setxor1d(a, b)) and apart % 2 == (len(a) + len(b)) % 2
+
+
 def test_repeated_passages(spark):
     passage = sentence(0, 51)
     texts = [sentence(1000, 90), f"{sentence(2000, 37)} {passage}\n{sentence(3000, 11)}", None, "", "short",
