@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import model as M
 from ..operators import neighbors as N
 from ..operators.co_likes import co_liked_neighbors as co_liked
-from ..plans.publish import publish_neighbors
+from ..operators.cold_start import cold_start_lists as unknown_lists
+from ..plans.publish import add_lists, publish_neighbors
 from ..session import cut_lineage, scratch_path
 from . import common
 from .baskets import INTERACTIONS_SQL
@@ -45,6 +46,23 @@ r AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY round(cosin
 SELECT business_id, CAST(rank AS INTEGER) AS rank, neighbor_id, shared, cosine FROM r WHERE rank <= 5
 """
 
+COLD_START_LISTS_SQL = f"""
+WITH v AS (SELECT business_id, vector FROM model_vectors WHERE run_id = {RUN_SQL} AND side = 'target'),
+e AS (SELECT * FROM ({INTERACTIONS_SQL}) WHERE user_id IS NOT NULL),
+c AS (SELECT DISTINCT business_id FROM ({INTERACTIONS_SQL}) WHERE business_id NOT IN (SELECT business_id FROM v)),
+x AS (SELECT business_id, unnest(vector) AS x, generate_subscripts(vector, 1) AS i FROM v),
+p AS (SELECT e.business_id, x.i, sum(x.x) AS x
+      FROM e JOIN c USING (business_id) JOIN e l ON l.user_id = e.user_id JOIN x ON x.business_id = l.business_id
+      GROUP BY 1, 2),
+q AS (SELECT business_id, list(x ORDER BY i) AS profile FROM p GROUP BY 1 HAVING bool_or(x <> 0)),
+r AS (SELECT q.business_id, v.business_id AS neighbor_id, row_number() OVER (
+        PARTITION BY q.business_id ORDER BY round(CASE WHEN list_dot_product(vector, vector) = 0 THEN 0 ELSE
+          list_dot_product(profile, vector) / sqrt(list_dot_product(profile, profile))
+          / sqrt(list_dot_product(vector, vector)) END, 9) DESC, v.business_id) AS rank FROM q CROSS JOIN v)
+SELECT c.business_id, coalesce(list(neighbor_id ORDER BY rank) FILTER (WHERE rank <= 5), []) AS recommended_business_ids
+FROM c LEFT JOIN r USING (business_id) GROUP BY 1
+"""
+
 NEIGHBOR_LISTS_SQL = f"""
 SELECT v.business_id,
        coalesce(list(k.neighbor_id ORDER BY k.rank) FILTER (WHERE k.neighbor_id IS NOT NULL), [])
@@ -113,3 +131,15 @@ def neighbor_publish(spark: SparkSession, root: str, path: str | None = None) ->
 def co_liked_neighbors(spark: SparkSession, root: str) -> DataFrame:
     """Each business's five others whose likers overlap most with its own, without any model."""
     return co_liked(cut_lineage(common.interactions(spark, root)))
+
+
+def cold_start_lists(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Lists for businesses that the saved run does not know, added to its published lookup lists.
+
+    The lists of known businesses stay as published.  Returns the added ones.
+    """
+    target = path or scratch_path(spark, "neighbors")
+    targets = _targets(spark, root)
+    added = cut_lineage(unknown_lists(cut_lineage(common.interactions(spark, root)), targets))
+    add_lists(publish_neighbors(targets, f"{target}/known"), added, f"{target}/all")
+    return added

@@ -26,6 +26,13 @@ def publish_neighbors(targets: DataFrame, path: str, k: int = N.DEFAULT_K, exact
     return import_neighbors(targets.sparkSession, path, form)
 
 
+def add_lists(published: DataFrame, more: DataFrame, path: str, form: str = "records", shards: int = 8) -> DataFrame:
+    """Write the published lists with those of further businesses as a new artifact; published ones stay as they are."""
+    new = more.join(published.select("business_id"), "business_id", "left_anti")
+    export_neighbors(published.unionByName(new), path, form, shards)
+    return import_neighbors(published.sparkSession, path, form)
+
+
 def train_published(spark: SparkSession, store: str, out: str, epochs: int = 2, batch_size: int = T.I.BATCH_SIZE,
                     width: int = M.DEFAULT_WIDTH, seed: int = 42) -> DataFrame:
     """Train from the tables ``data``, ``users`` and ``business_ids`` of one publication under ``store``.
