@@ -3,16 +3,18 @@
 A passage repeats when at least ``WORDS`` of its words stand in another document
 with a Jaccard similarity of ``share`` between their n-grams.
 
-* Seeds are runs of ``SEED`` words, at the smallest hash of any ``REACH``
-  neighbours.  Equal text is cut alike wherever it stands, so any two documents
-  with ``SEED + REACH - 1`` equal words in a row (23) have a seed in common.  Passages of
-  similarity 0.8 always do: one changed word costs five n-grams of each, so
-  they have at most one change in 50 words.
-* All places of a seed are compared with each other over the text around them,
-  and each passage is extended as far as it stays similar.  Places that are
-  linked already are not compared again, so exact copies cost one comparison
-  each.  Seeds with many places are compared in blocks of bounded size, one task
-  for each pair of blocks.
+* Every run of ``REACH`` consecutive n-grams (24 words) is a paragraph, so it does not
+  matter where lines end.  Its MinHash signature has ``BANDS`` bands of one value: the
+  n-gram with the smallest hash, each band with a hash of its own.  Paragraphs that
+  overlap mostly have the same smallest n-gram, which is kept once with its place.
+  Equal paragraphs collide in every band, those of similarity s in at least one of two
+  with a chance of 1 - (1 - s)**2; a longer passage has many paragraphs to be found by.
+* Places with the same value and the same text around them are one class, however
+  many documents hold them.  Only one place of each class is looked at again.
+* Classes that collide are compared over the text around them, and each passage is
+  extended as far as it stays similar.  Values with many classes are compared in blocks
+  of bounded size, one task for each pair of blocks.
+* Connected components of similar classes tell which document had a passage first.
 """
 
 from __future__ import annotations
@@ -21,17 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .components import Forest, components
-from .text import BLANKS, shingle_hashes, slices, small_batches, word_hashes
+from .text import BLANKS, mix, running_hashes, shingle_hashes, slices, small_batches, word_hashes
 
 WORDS = 32
-SEED = 8
-REACH = 16
 GRAM = 5
+REACH = 20
+BANDS = 2
 AROUND = 56
 BLOCK = 4096
 PLACES = 4096
@@ -50,32 +53,39 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: np.uint64) ->
     return out[:len(values)]
 
 
-def seeds(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word and hash of every seed of the texts."""
-    runs, offsets = shingle_hashes(*word_hashes(rows, BLANKS), SEED)
+def colliding(rows: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Row, n-gram number, band value and a hash of the text around it, for the smallest n-grams of all paragraphs."""
+    grams, offsets = shingle_hashes(*word_hashes(rows, BLANKS), GRAM)
     row = np.repeat(np.arange(len(rows)), np.diff(offsets))
-    fits = (np.diff(offsets) >= WORDS - SEED + 1)[row]
-    whole = offsets[1:][row] - np.arange(len(runs)) >= REACH
-    lowest = np.where(whole, _sliding(runs, REACH, np.minimum, _NONE), np.uint64(0))
-    before = np.concatenate((np.zeros(REACH - 1, np.uint64), lowest))
-    chosen = np.flatnonzero(fits & (_sliding(before, REACH, np.maximum, np.uint64(0))[:len(runs)] == runs))
-    return row[chosen], chosen - offsets[row[chosen]], runs[chosen].view(np.int64)
-
-
-def _seed_places(documents: DataFrame) -> DataFrame:
+    fits = (np.diff(offsets) >= WORDS - GRAM + 1)[row]
+    whole = offsets[1:][row] - np.arange(len(grams)) >= REACH
+    found = []
+    for band in range(BANDS):
+        values = mix(grams + np.uint64(band))
+        lowest = np.where(whole, _sliding(values, REACH, np.minimum, _NONE), np.uint64(0))
+        before = np.concatenate((np.zeros(REACH - 1, np.uint64), lowest))
+        chosen = np.flatnonzero(fits & (_sliding(before, REACH, np.maximum, np.uint64(0))[:len(values)] == values))
+        found.append((chosen, values[chosen]))
+    at, keys = (np.concatenate(part) for part in zip(*found))
+    low, high = np.maximum(offsets[row[at]], at - AROUND), np.minimum(offsets[row[at] + 1], at + AROUND)
+    around = mix(running_hashes(grams, low, high) + (at - low).astype(np.uint64))
+    return row[at], at - offsets[row[at]], keys.view(np.int64), around.view(np.int64)
+
+
+def _places(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for start, rows in slices(batch.column(1)):
-                row, first, keys = seeds(rows)
-                yield pa.RecordBatch.from_pydict({"id": ids[start + row], "at": first, "key": keys})
+                row, at, keys, around = colliding(rows)
+                yield pa.RecordBatch.from_pydict({"id": ids[start + row], "at": at, "key": keys, "around": around})
 
-    return documents.mapInArrow(run, "id bigint, at bigint, key bigint")
+    return documents.mapInArrow(run, "id bigint, at bigint, key bigint, around bigint")
 
 
 def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
     """The n-grams around chosen places, as 32-bit hashes, from a second look at their documents; 0 is beyond the text."""
-    held = cut_lineage(places.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "key", "blocks"))).alias("places")))
+    held = cut_lineage(places.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "key", "around", "several", "blocks"))).alias("places")))
     chosen = F.broadcast(held) if places.count() <= BROADCAST_ROWS else held
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,17 +96,17 @@ def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
                 short = (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 for i in range(len(rows)):
                     own = lists[start + i].values
-                    at, key, blocks = (own.field(c).to_numpy() for c in range(3))
-                    held = at < offsets[i + 1] - offsets[i]  # others stand in a longer text of the same id
-                    at, key, blocks = at[held], key[held], blocks[held]
+                    own = own.filter(pc.less(own.field(0), int(offsets[i + 1] - offsets[i])))  # others: a longer text of this id
+                    at = own.field(0).to_numpy()
                     padded = np.pad(short[offsets[i]:offsets[i + 1]], AROUND)
-                    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * AROUND)[at]
-                    yield pa.RecordBatch.from_pydict({
-                        "key": key, "blocks": blocks, "id": np.full(len(at), ids[start + i]), "at": at,
-                        "grams": pa.array([g.tobytes() for g in around], pa.binary())})
+                    near = np.lib.stride_tricks.sliding_window_view(padded, 2 * AROUND)[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), ids[start + i])), *own.flatten(),
+                         pa.array([g.tobytes() for g in near], pa.binary())],
+                        names=["id", "at", "key", "around", "several", "blocks", "grams"])
 
     return (documents.join(chosen, "id").select("id", "text", "places")
-            .mapInArrow(run, "key bigint, blocks int, id bigint, at bigint, grams binary"))
+            .mapInArrow(run, "id bigint, at bigint, key bigint, around bigint, several boolean, blocks int, grams binary"))
 
 
 def extents(hits: np.ndarray, share: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -123,26 +133,27 @@ def extents(hits: np.ndarray, share: tuple[int, int]) -> tuple[np.ndarray, np.nd
     return start, start + whole.max(1)
 
 
-def similar_places(group: np.ndarray, ids: np.ndarray, around: np.ndarray,
+def similar_places(group: np.ndarray, ids: np.ndarray, more: np.ndarray, around: np.ndarray,
                    share: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Places that are similar to one of another id in their group; groups are contiguous.
 
-    Gives these places, start and end of their passages, and the first place
+    ``more`` marks places that stand for equal ones of other ids too.  Gives these places, start and end of their passages, and the first place
     that links reach.  An n-gram that no other place of the group has can match
     nothing.  Places that are equal without such n-grams match the same others,
     so each class of them is compared once, and with itself.
     """
     least = WORDS - GRAM + 1
     keyed = around.view(np.uint32) | (group.astype(np.uint64) << np.uint64(32))[:, None]
-    _, names, counts = np.unique(keyed, return_inverse=True, return_counts=True)
+    _, names = np.unique(keyed, return_inverse=True)
     names = names.reshape(around.shape)
+    counts = np.bincount(names.ravel(), np.repeat(1 + more, around.shape[1]))
     names = np.where((around != 0) & (counts[names] > 1), names + 1, 0)
     held = np.flatnonzero(np.count_nonzero(names, 1) * sum(share) >= 2 * share[0] * least)
     _, tops, kind = np.unique((names[held].astype(np.uint64) * _MIX).sum(1), return_index=True, return_inverse=True)
     order = np.argsort(tops)
     kind, tops = np.argsort(order)[kind], held[tops[order]]
     grams, own = names[tops], ids[tops]
-    several = np.bincount(kind, ids[held] != own[kind], len(tops)) > 0
+    several = np.bincount(kind, (ids[held] != own[kind]) | more[held], len(tops)) > 0
     known, label = np.zeros(len(counts) + 1, bool), np.arange(len(tops))
     start, end = np.full(len(tops), around.shape[1]), np.zeros(len(tops), np.int64)
 
@@ -206,23 +217,26 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iter
 
 
 def _compared(places: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """Similar places of every seed; each pair of blocks of a seed's places is compared in one group."""
-    own = F.pmod(F.xxhash64("id", "at"), F.col("blocks")).cast("int")
+    """Similar places of every value; each pair of blocks of a value's places is compared in one group.
+
+    Start and end of a passage are counted from its place.
+    """
+    own = F.pmod(F.xxhash64("around"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
     placed = places.withColumn("own", own).withColumn("other", F.explode(others)).select(
-        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "at", "grams")
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "at", "around", "several", "grams")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, table in _whole_groups(batches, ["key", "i", "j"]):
-            ids, at = table.column("id").to_numpy(), table.column("at").to_numpy()
-            around = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.int32).reshape(len(ids), -1)
-            found, start, end, first = similar_places(group, ids, around, share)
+            ids, at, key, around, more = (table.column(c).to_numpy() for c in ("id", "at", "key", "around", "several"))
+            near = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.int32).reshape(len(ids), -1)
+            found, start, end, first = similar_places(group, ids, more, near, share)
             yield pa.RecordBatch.from_pydict({
-                "id": ids[found], "at": at[found], "start": at[found] - AROUND + start,
-                "end": at[found] - AROUND + end + GRAM - 1, "first_id": ids[first], "first_at": at[first]})
+                "key": key[found], "around": around[found], "id": ids[found], "at": at[found], "start": start - AROUND,
+                "end": end - AROUND + GRAM - 1, "first": around[first]})
 
     return (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id", "at")
-            .mapInArrow(run, "id bigint, at bigint, start bigint, end bigint, first_id bigint, first_at bigint"))
+            .mapInArrow(run, "key bigint, around bigint, id bigint, at bigint, start bigint, end bigint, first bigint"))
 
 
 def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -238,17 +252,24 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """
     texts = small_batches(documents).select(F.col(id_column).cast("bigint").alias("id"),
                              F.col(text_column).alias("text")).where("id is not null and text is not null")
-    seen = _seed_places(texts)
-    met = cut_lineage(seen.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
-                                              F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-                      .where("low < high").select("key", "blocks"))
+    seen = _places(texts)
+    met = cut_lineage(seen.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                      .where("low < high").select("key"))
     places = cut_lineage(seen.join(met, "key"))
-    similar = cut_lineage(_compared(_surroundings(texts, places), share))
-    # copies need not have all seeds in common; places with the same passage tie their seeds together
-    node, passage = F.xxhash64("id", "at").alias("node"), F.xxhash64("id", "start", "end")
-    clusters = components(similar.select(node, F.explode(F.array(F.xxhash64("first_id", "first_at"), passage)).alias("to")))
-    member = cut_lineage(similar.select("id", "start", "end", node).distinct().join(clusters, "node"))
-    member = member.join(member.groupBy("component").agg(F.min("id").alias("first")), "component")
+    classes = cut_lineage(places.groupBy("key", "around").agg(
+        F.min(F.struct("id", "at")).alias("top"), (F.min("id") < F.max("id")).alias("several"))
+        .select("key", "around", "top.*", "several"))
+    blocks = classes.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    similar = cut_lineage(_compared(_surroundings(texts, cut_lineage(classes.join(blocks, "key"))), share))
+    # copies need not collide at all the same places; classes with the same passage tie their places together
+    node = F.xxhash64("key", "around")
+    passage = F.xxhash64("id", F.col("at") + F.col("start"), F.col("at") + F.col("end"))
+    clusters = components(similar.select(node.alias("node"), F.explode(F.array(F.xxhash64("key", "first"), passage)).alias("to")))
+    reach = similar.groupBy("key", "around").agg(F.min("id").alias("id"), F.min("start").alias("start"), F.max("end").alias("end"))
+    named = cut_lineage(reach.withColumn("node", node).join(clusters, "node"))
+    firsts = named.groupBy("component").agg(F.min("id").alias("first"))
+    member = places.join(named.join(firsts, "component").drop("id"), ["key", "around"]).select(
+        "id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"), "first").distinct()
     span = F.struct("start", "end", (F.col("id") != F.col("first")).alias("removed"))
     found = member.groupBy(F.col("id").alias(id_column)).agg(
         F.array_sort(F.collect_set(span)).alias("spans"), F.array_sort(F.collect_set("first")).alias("first_seen_in"))

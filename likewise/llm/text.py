@@ -76,6 +76,13 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def running_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each given run of values; equal runs have equal hashes wherever they stand."""
+    up, down = _power_table(len(values) + 1)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(values * up[:len(values)])))
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive runs of texts of about ``limit`` bytes, with the first row's number.
 
