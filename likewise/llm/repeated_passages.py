@@ -9,6 +9,8 @@ with a Jaccard similarity of ``share`` between their n-grams.
   overlap mostly have the same smallest n-gram, which is kept once with its place.
   Equal paragraphs collide in every band, those of similarity s in at least one of two
   with a chance of 1 - (1 - s)**2; a longer passage has many paragraphs to be found by.
+* Of the places that collide, each run of ``THIN`` words keeps the one with the smallest
+  value.  Copies keep the same ones, since text around them that is not shared has none.
 * Places with the same value and the same text around them are one class, however
   many documents hold them.  Only one place of each class is looked at again.
 * Classes that collide are compared over the text around them, and each passage is
@@ -35,6 +37,7 @@ WORDS = 32
 GRAM = 5
 REACH = 20
 BANDS = 2
+THIN = 28
 AROUND = 56
 BLOCK = 4096
 PLACES = 4096
@@ -83,6 +86,26 @@ def _places(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, "id bigint, at bigint, key bigint, around bigint")
 
 
+def thinned(ids: np.ndarray, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The places with the smallest key of any ``THIN`` words from a place on; places are sorted by id and word."""
+    lowest, ahead = np.arange(len(ids)), np.arange(len(ids))
+    step = 1
+    while len(ahead := ahead[ahead < len(ids) - step]):
+        ahead = ahead[(ids[ahead + step] == ids[ahead]) & (at[ahead + step] - at[ahead] < THIN)]
+        lower = ahead[keys[ahead + step] < keys[lowest[ahead]]]
+        lowest[lower] = lower + step
+        step += 1
+    return np.unique(lowest)
+
+
+def _thinned(places: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pa.array(thinned(*(batch.column(c).to_numpy() for c in ("id", "at", "key")))))
+
+    return places.repartition("id").sortWithinPartitions("id", "at", "key").mapInArrow(run, places.schema)
+
+
 def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
     """The n-grams around chosen places, as 32-bit hashes, from a second look at their documents; 0 is beyond the text."""
     held = cut_lineage(places.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("at", "key", "around", "several", "blocks"))).alias("places")))
@@ -133,6 +156,28 @@ def extents(hits: np.ndarray, share: tuple[int, int]) -> tuple[np.ndarray, np.nd
     return start, start + whole.max(1)
 
 
+def long_enough(hits: np.ndarray, least: int, share: tuple[int, int]) -> np.ndarray:
+    """Whether ``extents`` finds a run of ``least`` n-grams, at most half a line, without searching for the longest."""
+    half = hits.shape[1] // 2
+    score = np.zeros((hits.shape[1] + 1, len(hits)), np.int32)
+    np.cumsum(np.where(hits.T, np.int32(share[1] - share[0]), np.int32(-2 * share[0])), 0, out=score[1:])
+    ends = np.where(hits.T[half:], score[half + 1:], np.iinfo(np.int32).min)
+    best = np.maximum.accumulate(ends[::-1], 0)[::-1]  # from each end beyond the middle on
+    first = np.maximum(np.arange(half + 1) + least - half - 1, 0)
+    return ((best[first] >= score[:half + 1]) & hits.T[:half + 1]).any(0)
+
+
+def occurrences(grams: np.ndarray) -> np.ndarray:
+    """Tell the repeats of an n-gram in one line apart, so that one occurrence matches one and not a long run; 0 stays."""
+    order = np.argsort(grams, 1, kind="stable")
+    lined = np.take_along_axis(grams, order, 1)
+    place = np.arange(grams.shape[1], dtype=np.uint32)
+    new = np.pad(lined[:, 1:] != lined[:, :-1], ((0, 0), (1, 0)), constant_values=True)
+    nth = np.empty_like(grams)
+    np.put_along_axis(nth, order, place - np.maximum.accumulate(np.where(new, place, 0), 1).astype(np.uint32), 1)
+    return np.where(grams != 0, grams + nth * np.uint32(0x9E3779B1), 0)
+
+
 def similar_places(group: np.ndarray, ids: np.ndarray, more: np.ndarray, around: np.ndarray,
                    share: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Places that are similar to one of another id in their group; groups are contiguous.
@@ -143,7 +188,7 @@ def similar_places(group: np.ndarray, ids: np.ndarray, more: np.ndarray, around:
     so each class of them is compared once, and with itself.
     """
     least = WORDS - GRAM + 1
-    keyed = around.view(np.uint32) | (group.astype(np.uint64) << np.uint64(32))[:, None]
+    keyed = occurrences(around.view(np.uint32)) | (group.astype(np.uint64) << np.uint64(32))[:, None]
     _, names = np.unique(keyed, return_inverse=True)
     names = names.reshape(around.shape)
     counts = np.bincount(names.ravel(), np.repeat(1 + more, around.shape[1]))
@@ -159,7 +204,8 @@ def similar_places(group: np.ndarray, ids: np.ndarray, more: np.ndarray, around:
 
     def widen(those: np.ndarray, hits: np.ndarray) -> np.ndarray:
         """Widen the passages of those classes whose hits are similar enough, and return these."""
-        likely = np.count_nonzero(hits, 1) * sum(share) >= 2 * share[0] * least
+        likely = np.flatnonzero(np.count_nonzero(hits, 1) * sum(share) >= 2 * share[0] * least)
+        likely = likely[long_enough(hits[likely], least, share)]
         those, hits = those[likely], hits[likely]
         if not len(those):
             return those
@@ -170,26 +216,34 @@ def similar_places(group: np.ndarray, ids: np.ndarray, more: np.ndarray, around:
         end[those] = np.maximum(end[those], last[kept])
         return those
 
-    def compare(one: int, others: np.ndarray) -> np.ndarray:
-        known[grams[one]] = True
+    def compare(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Compare each other class with the one of its own group; n-grams are named apart in each group."""
+        known[grams[ones]] = True
         known[0] = False
         hits = known[grams[others]]
-        known[grams[one]] = False
+        known[grams[ones]] = False
         return widen(others, hits)
 
     alike = np.flatnonzero(several)
     for i in range(0, len(alike), 1024):
         widen(alike[i:i + 1024], grams[alike[i:i + 1024]] != 0)
-    stops = np.searchsorted(group[tops], group[tops], "right")
-    for i in np.flatnonzero(stops - np.arange(len(tops)) > 1).tolist():
-        rest = slice(i + 1, stops[i])
-        later = np.flatnonzero((label[rest] != label[i]) & (several[rest] | several[i] | (own[rest] != own[i]))) + i + 1
-        linked = compare(i, later) if len(later) else later
+    first = np.searchsorted(group[tops], group[tops])
+    rank, left = np.arange(len(tops)) - first, np.arange(len(tops))
+    # each step compares the next class of every group with those after it
+    for step in range(int(rank.max(initial=0))):
+        left = left[rank[left] > step]
+        one = first[left] + step
+        later = (label[left] != label[one]) & (several[left] | several[one] | (own[left] != own[one]))
+        linked = compare(np.unique(one[later]), left[later]) if later.any() else left[:0]
         if len(linked):
-            compare(int(linked[np.argmax(end[linked] - start[linked])]), np.array([i]))
-            joined, first = np.union1d(label[linked], label[i]), int(np.searchsorted(group[tops], group[tops[i]]))
-            both = label[first:stops[i]]
-            both[np.isin(both, joined)] = joined[0]
+            one = first[linked] + step
+            order = np.lexsort((start[linked] - end[linked], one))
+            ones, nearest = np.unique(one[order], return_index=True)
+            compare(linked[order][nearest], ones)
+            lowest, joined = np.arange(len(tops)), np.arange(len(tops))
+            np.minimum.at(lowest, one, np.minimum(label[linked], label[one]))
+            joined[label[linked]] = joined[label[one]] = lowest[one]
+            label = joined[label]
     found = end[kind] > 0
     kind = kind[found]
     return held[found], start[kind], end[kind], tops[label[kind]]
@@ -255,7 +309,7 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: s
     seen = _places(texts)
     met = cut_lineage(seen.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                       .where("low < high").select("key"))
-    places = cut_lineage(seen.join(met, "key"))
+    places = cut_lineage(_thinned(seen.join(met, "key")))
     classes = cut_lineage(places.groupBy("key", "around").agg(
         F.min(F.struct("id", "at")).alias("top"), (F.min("id") < F.max("id")).alias("several"))
         .select("key", "around", "top.*", "several"))

@@ -224,6 +224,23 @@ def test_repeats_with_changed_words(spark, monkeypatch, block):
     assert found == expected
 
 
+def test_repeat_lengths_and_places():
+    rng = np.random.default_rng(5)
+    hits = rng.random((4000, 24)) < rng.choice((0.6, 0.9, 0.97), (4000, 1))
+    start, end = repeated_passages.extents(hits, (80, 100))
+    for least in (3, 8, 12):
+        assert (repeated_passages.long_enough(hits, least, (80, 100)) == (end - start >= least)).all()
+    # repeats of one n-gram are told apart, equal lines stay equal, and 0 stays
+    named = repeated_passages.occurrences(np.array([[0, 7, 7, 9, 0], [7, 9, 7, 0, 0]], np.uint32))
+    assert named[0, 1] != named[0, 2] and set(named[0].tolist()) == set(named[1].tolist()) and named[0, 4] == 0
+    ids, at = np.sort(rng.integers(3, size=90)), np.zeros(90, np.int64)
+    for i in range(3):
+        at[ids == i] = np.sort(rng.choice(400, (ids == i).sum(), replace=False))
+    keys = rng.permutation(90)
+    runs = [np.flatnonzero((ids == ids[i]) & (at >= at[i]) & (at < at[i] + repeated_passages.THIN)) for i in range(90)]
+    assert repeated_passages.thinned(ids, at, keys).tolist() == sorted({int(r[keys[r].argmin()]) for r in runs})
+
+
 def test_toxicity_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/../sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/../sf0.1/labels.parquet")
