@@ -86,3 +86,18 @@ def test_single_business_has_empty_list(spark):
     v = _vectors(spark, [("only", [1.0, 2.0])])
     lists = N.neighbor_lists(N.knn_exact(v), v).collect()
     assert [(r.business_id, r.recommended_business_ids) for r in lists] == [("only", [])]
+
+
+def test_a_cell_returns_only_each_querys_best(spark):
+    import random
+    rnd = random.Random(4)
+    # made-up vectors in one dense group, so that one cell would pair nearly all of them
+    rows = [(f"n{i:04d}", [1.0 + rnd.gauss(0, 0.01), rnd.gauss(0, 0.01), 1.0]) for i in range(600)]
+    index = N.build_index(_vectors(spark, rows), k=3, cells=1)
+    index.shares = [4]
+    first = index.members.selectExpr("business_id", "unit", "-2.0D AS _bar", "cell AS _cell")
+    assert N._compare(first, index).count() == 600 * 3 * 4
+    got = {}
+    for r in N.search(index, 1, exact=True).collect():
+        got.setdefault(r.business_id, []).append((r.rank, r.neighbor_id))
+    assert {k: [n for _, n in sorted(v)] for k, v in got.items()} == brute_force(rows, 3)
