@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 1024
-KNOWN_BLOCK = 4096
+from ..session import cut_lineage
+from .neighbors import build_index, nearest, neighbor_lists, place
 
 
 def profiles(edges: DataFrame, targets: DataFrame, width: int) -> DataFrame:
@@ -27,30 +25,14 @@ def profiles(edges: DataFrame, targets: DataFrame, width: int) -> DataFrame:
             .select("business_id", F.array(*parts).alias("profile")))
 
 
-def _best(queries: pa.Table, known: pa.Table, k: int) -> pa.Table:
-    """The ``k`` most similar known businesses of one block for each query of another."""
-    asked, near, cosines = [], [], []
-    if queries.num_rows and known.num_rows:
-        known = known.sort_by("business_id")  # a stable sort then leaves ties to the smaller id
-        a, b = np.array(queries["profile"].to_pylist()), np.array(known["embedding"].to_pylist())
-        lengths = np.linalg.norm(a, axis=1)[:, None] * np.linalg.norm(b, axis=1)
-        cosine = np.round(np.divide(a @ b.T, lengths, out=np.zeros(lengths.shape), where=lengths > 0), 9)
-        best = np.argsort(-cosine, axis=1, kind="stable")[:, :k]
-        asked = queries["business_id"].take(np.repeat(np.arange(len(a)), best.shape[1])).to_pylist()
-        near = known["business_id"].take(best.ravel()).to_pylist()
-        cosines = np.take_along_axis(cosine, best, 1).ravel()
-    return pa.table({"business_id": pa.array(asked, pa.string()), "neighbor_id": pa.array(near, pa.string()),
-                     "cosine": pa.array(cosines, pa.float64())})
-
-
-def cold_start_lists(edges: DataFrame, targets: DataFrame, k: int = 5, query_block: int = QUERY_BLOCK,
-                     known_block: int = KNOWN_BLOCK) -> DataFrame:
+def cold_start_lists(edges: DataFrame, targets: DataFrame, k: int = 5, cells: int | None = None,
+                     probes: int | None = None) -> DataFrame:
     """``business_id, recommended_business_ids`` for every liked business without a target vector.
 
     The list holds the ``k`` known businesses of highest cosine with the
     business's profile, ties to nine decimals by the smaller id.  It is empty
-    where there is no profile or only zeros.  Profiles are compared with all
-    known vectors in blocks, one task for each pair of blocks.
+    where there is no profile or only zeros.  The search is exact: an index of the known
+    vectors leaves out only cells that cannot hold a better neighbour.
     """
     first = targets.select(F.size("embedding").alias("width")).first()
     unknown = (edges.where(F.col("business_id").isNotNull()).select("business_id").distinct()
@@ -58,19 +40,6 @@ def cold_start_lists(edges: DataFrame, targets: DataFrame, k: int = 5, query_blo
     if first is None:
         return unknown.withColumn("recommended_business_ids", F.array().cast("array<string>"))
     asked = profiles(edges, targets, first["width"]).where(F.exists("profile", lambda x: x != 0))
-    rows, columns = -(-unknown.count() // query_block) or 1, -(-targets.count() // known_block)
-
-    def block(count: int):
-        return F.pmod(F.xxhash64("business_id"), F.lit(count)).cast("int")
-
-    def every(count: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    queries = asked.select("business_id", "profile", block(rows).alias("i"), every(columns).alias("j"))
-    known = targets.select("business_id", "embedding", every(rows).alias("i"), block(columns).alias("j"))
-    near = queries.groupBy("i", "j").cogroup(known.groupBy("i", "j")).applyInArrow(
-        lambda a, b: _best(a, b, k), "business_id string, neighbor_id string, cosine double")
-    order = F.struct((-F.col("cosine")).alias("far"), "neighbor_id")
-    lists = near.groupBy("business_id").agg(F.slice(F.array_sort(F.collect_list(order)), 1, k)["neighbor_id"].alias("_ids"))
-    return unknown.join(lists, "business_id", "left").select(
-        "business_id", F.coalesce("_ids", F.array().cast("array<string>")).alias("recommended_business_ids"))
+    index = build_index(targets, k, cells)
+    placed = cut_lineage(place(asked.withColumnRenamed("profile", "embedding"), index))
+    return neighbor_lists(nearest(placed, index, probes), unknown)

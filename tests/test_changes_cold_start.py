@@ -54,3 +54,22 @@ def test_profiles_follow_all_likers_in_any_blocks(spark):
                  for r in cold_start_lists(edges, targets, 3, *blocks).collect()}
         assert found == {"new": ["a", "b", "z"], "lone": [], "alone": [], "zero": []}
     assert all(not r[1] for r in cold_start_lists(edges, targets.limit(0)).collect())
+
+
+def test_lists_are_exact_however_the_known_vectors_are_divided(spark):
+    import math
+    import random
+    rnd = random.Random(5)
+    # made-up vectors and likes: each user likes two known businesses and a new one
+    vectors = {f"k{i:03d}": [rnd.gauss(0, 1) for _ in range(3)] for i in range(200)}
+    chosen = {f"new{i:02d}": rnd.sample(sorted(vectors), 2) for i in range(40)}
+    edges = spark.createDataFrame([(f"u{new}", b) for new, own in chosen.items() for b in (new, *own)],
+                                  "user_id string, business_id string")
+    targets = spark.createDataFrame(list(vectors.items()), "business_id string, embedding array<double>")
+    expected = {}
+    for new, own in chosen.items():
+        profile = [sum(x) for x in zip(*(vectors[b] for b in own))]
+        cosine = {b: sum(x * y for x, y in zip(profile, v)) / math.hypot(*profile) / math.hypot(*v) for b, v in vectors.items()}
+        expected[new] = sorted(vectors, key=lambda b: (-round(cosine[b], 9), b))[:5]
+    for cells in (1, 12):
+        assert {r[0]: r[1] for r in cold_start_lists(edges, targets, cells=cells, probes=1).collect()} == expected
