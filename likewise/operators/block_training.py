@@ -26,7 +26,7 @@ from .model import BETA1, BETA2, EPSILON, LEARNING_RATE, Head
 
 BLOCK_ITEMS = 1_000
 LARGEST_BLOCK = 500_000
-PARALLEL_BLOCKS = 64
+PARALLEL_BLOCKS = 16
 SHARE_EXAMPLES = 500_000
 _PARAMS = ("side", "business_idx", "business_id", "vector", "m", "v")
 _SCHEMA = ("side string, business_idx bigint, business_id string, vector array<double>, m array<double>, "
@@ -34,7 +34,11 @@ _SCHEMA = ("side string, business_idx bigint, business_id string, vector array<d
 
 
 def block_count(items: int) -> int:
-    """A block for every 1,000 businesses up to 64 blocks, and more where one would exceed 500,000."""
+    """A block for every 1,000 businesses up to 16 blocks, and more where one would exceed 500,000.
+
+    An epoch moves all vectors once for each block, so many blocks of a large vocabulary would
+    shuffle far more vectors than there are examples to train them.
+    """
     return max(1, min(PARALLEL_BLOCKS, -(-items // BLOCK_ITEMS)), -(-items // LARGEST_BLOCK))
 
 
