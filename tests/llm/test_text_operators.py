@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -291,3 +292,13 @@ def test_repeated_ids_with_texts_of_different_length_hold_their_passages(spark):
     found = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
     got = {r.doc_id: [(p.start, p.end, p.removed) for p in r.passages] for r in found.collect()}
     assert got == {1: [(400, 490, False)], 2: [(50, 140, True)]}
+
+
+def test_toxicity_learns_from_every_labelled_row(spark):
+    # made-up texts: only the last thousand by the hash of their id are toxic
+    docs = spark.range(7000).withColumnRenamed("id", "doc_id").withColumn(
+        "toxic", (F.row_number().over(Window.orderBy(F.xxhash64("doc_id"))) > 6000).cast("int"))
+    docs = docs.withColumn("text", F.when(F.col("toxic") == 1, "you vile thing").otherwise("a fine day"))
+    network = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    found = toxicity.score(docs, network).groupBy("toxic", (F.col("toxicity") >= 0.5).alias("said")).count().collect()
+    assert {tuple(r) for r in found} == {(0, False, 6000), (1, True, 1000)}
