@@ -4,8 +4,13 @@ Businesses are dealt to P blocks by ordinal.  An example belongs to the cell of
 its input's and its target's block.  In each of an epoch's P rounds every
 input block meets one target block, so no two tasks touch the same vector.  A task
 makes an Adam update for the P-th part of a batch of examples, which gives each
-vector as many updates as whole batches would.  The parameters are written once a round,
-so the tables written in an epoch follow the vocabulary, not the users.
+vector as many updates as whole batches would.
+
+Only vectors that a round's examples use travel to it.  A round writes them with the
+number of the next round that needs them, which finds them by that number.  What the rounds
+between would have done to a vector is made up for there.  All vectors meet in the first
+and in the last round, so an epoch writes the vocabulary twice, and further two vectors
+for each example at most, however many blocks there are.
 
 A cell with very many examples is trained in shares that start from the same
 vectors; their results are averaged, weighted by the examples that moved them.
@@ -13,6 +18,7 @@ vectors; their results are averaged, weighted by the examples that moved them.
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -30,7 +36,8 @@ PARALLEL_BLOCKS = 64
 SHARE_EXAMPLES = 500_000
 _PARAMS = ("side", "business_idx", "business_id", "vector", "m", "v")
 _SCHEMA = ("side string, business_idx bigint, business_id string, vector array<double>, m array<double>, "
-           "v array<double>, seen bigint")
+           "v array<double>, turns array<int>, seen bigint")
+_WRITTEN = f"{_SCHEMA}, turn int, next int"
 
 
 def block_count(items: int) -> int:
@@ -47,30 +54,43 @@ def write_cells(examples: DataFrame, blocks: int) -> str:
     return path
 
 
+def _step_size(t: int, learning_rate: float) -> float:
+    return learning_rate * math.sqrt(1 - BETA2 ** t) / (1 - BETA1 ** t)
+
+
 class _Side:
     """One block's vectors and Adam moments.
 
     Adam also moves vectors without examples, by their moments.  Such moves form a
-    geometric series, added up when a vector is next needed.
+    geometric series, added up when a vector is next needed.  ``rounds`` holds the updates and
+    the last step size of each round so far; a vector catches up with those after its ``turn``.
     """
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, rounds: list[tuple[int, float]]):
         self.rows = rows.sort_by("business_idx")
         self.ids = self.rows["business_idx"].to_numpy()
         self.state = [np.array(self.rows[c].combine_chunks().flatten()).reshape(len(self.ids), -1).copy()
                       for c in ("vector", "m", "v")]
         self.seen, self.moved = np.zeros((2, len(self.ids)), np.int64)
+        turn = self.rows["turn"].to_numpy()
+        for number, (updates, step) in enumerate(rounds):
+            late = np.flatnonzero(turn < number)
+            self._coast(late, np.full((len(late), 1), updates), step)
 
-    def vectors(self, places: np.ndarray, updates: int, step: float) -> np.ndarray:
-        """The vectors as they are after so many updates of the block."""
-        rows = np.unique(places)
+    def _coast(self, rows: np.ndarray, idle: np.ndarray, step: float) -> None:
+        """Move vectors by their moments alone, each for so many updates."""
         vector, m, v = self.state
-        idle, ratio = (updates - self.moved[rows])[:, None], BETA1 / math.sqrt(BETA2)
+        ratio = BETA1 / math.sqrt(BETA2)
         vector[rows] -= step * m[rows] / (np.sqrt(v[rows]) + EPSILON) * ratio * (1 - ratio ** idle) / (1 - ratio)
         m[rows] *= BETA1 ** idle
         v[rows] *= BETA2 ** idle
+
+    def vectors(self, places: np.ndarray, updates: int, step: float) -> np.ndarray:
+        """The vectors as they are after so many updates of the block."""
+        rows = np.unique(places)
+        self._coast(rows, (updates - self.moved[rows])[:, None], step)
         self.moved[rows] = updates
-        return vector[places]
+        return self.state[0][places]
 
     def update(self, places: np.ndarray, gradient: np.ndarray, step: float) -> None:
         rows, at = np.unique(places, return_inverse=True)
@@ -86,18 +106,20 @@ class _Side:
     def table(self) -> list[pa.Array]:
         ends = np.arange(len(self.ids) + 1, dtype=np.int32) * self.state[0].shape[1]
         return [*(self.rows[c].combine_chunks() for c in ("side", "business_idx", "business_id")),
-                *(pa.ListArray.from_arrays(ends, m.ravel()) for m in self.state), pa.array(self.seen)]
+                *(pa.ListArray.from_arrays(ends, m.ravel()) for m in self.state),
+                self.rows["turns"].combine_chunks(), pa.array(self.seen)]
 
 
-def train_cell(params: pa.Table, examples: pa.Table, head: Head, batch_size: int,
-               learning_rate: float = LEARNING_RATE) -> pa.Table:
+def train_cell(params: pa.Table, examples: pa.Table, head: Head, batch_size: int, learning_rate: float,
+               rounds: tuple[list, list]) -> pa.Table:
     """Train one input block and one target block on the examples between them.
 
+    ``rounds`` holds what each side's block did in the rounds before, see ``_Side``.
     The result's extra row of side ``head`` holds the weight and bias with their moments, and the
     number of updates in ``business_idx``.
     """
-    names = [*_PARAMS, "seen"]
-    sides = [_Side(params.filter(pc.equal(params["side"], side))) for side in ("input", "target")]
+    names = [*_PARAMS, "turns", "seen"]
+    sides = [_Side(params.filter(pc.equal(params["side"], side)), past) for side, past in zip(("input", "target"), rounds)]
     examples = examples.sort_by([("batch_id", "ascending"), ("user_id", "ascending")])
     i, j = (np.searchsorted(side.ids, examples[c].to_numpy())
             for side, c in zip(sides, ("business_input", "business_target")))
@@ -110,7 +132,7 @@ def train_cell(params: pa.Table, examples: pa.Table, head: Head, batch_size: int
         dot = (left * right).sum(1)
         error = (1 / (1 + np.exp(-np.clip(line[0] * dot + line[1], -700, 700))) - label[batch]) / len(dot)
         t += 1
-        step = learning_rate * math.sqrt(1 - BETA2 ** t) / (1 - BETA1 ** t)
+        step = _step_size(t, learning_rate)
         pull = (error * line[0])[:, None]
         sides[0].update(i[batch], pull * right, step)
         sides[1].update(j[batch], pull * left, step)
@@ -120,7 +142,8 @@ def train_cell(params: pa.Table, examples: pa.Table, head: Head, batch_size: int
     for side in sides:
         side.vectors(np.arange(len(side.ids)), t - head.t, step)
     state = [pa.array([x.tolist()], pa.list_(pa.float64())) for x in (line, m, v)]
-    last = [pa.array(["head"]), pa.array([t - head.t]), pa.array([None], pa.string()), *state, pa.array([len(label)])]
+    last = [pa.array(["head"]), pa.array([t - head.t]), pa.array([None], pa.string()), *state,
+            pa.array([None], pa.list_(pa.int32())), pa.array([len(label)])]
     return pa.concat_tables([pa.Table.from_arrays(columns, names=names) for columns in (*(s.table() for s in sides), last)])
 
 
@@ -140,44 +163,73 @@ def _averaged(trained: DataFrame, width: int) -> DataFrame:
     weight = F.col("seen") + F.lit(1e-9)
     means = [F.array(*[F.sum(F.get(c, F.lit(k)) * weight) / F.sum(weight) for k in range(width)]).alias(c)
              for c in ("vector", "m", "v")]
-    return trained.groupBy("side", "business_idx", "business_id").agg(*means, F.sum("seen").alias("seen"))
+    return trained.groupBy("side", "business_idx", "business_id", "turns", "turn", "next").agg(
+        *means, F.sum("seen").alias("seen"))
+
+
+def _with_turns(params: DataFrame, examples: DataFrame, shares: list[list[int]]) -> DataFrame:
+    """Add the rounds that each vector takes part in: those with examples of it, and the last.
+
+    A cell that is trained in shares needs its whole blocks, since the shares' results are averaged.
+    """
+    blocks = len(shares)
+    ends = [F.struct(F.lit(side).alias("side"), F.col(f"business_{side}").alias("business_idx")) for side in ("input", "target")]
+    used = (examples.select("_round", F.explode(F.array(*ends)).alias("_end"))
+            .groupBy("_end.side", "_end.business_idx").agg(F.collect_set("_round").alias("_used")))
+    always = [[[turn for turn in range(blocks) if turn == blocks - 1 or shares[turn][(block - turn * moving) % blocks] > 1]
+               for block in range(blocks)] for moving in (0, 1)]
+    of_side = F.get(F.from_json(F.lit(json.dumps(always)), "array<array<array<int>>>"), (F.col("side") == "target").cast("int"))
+    fixed = F.get(of_side, F.pmod("business_idx", F.lit(blocks)).cast("int"))
+    return params.select(*_PARAMS).join(used, ["side", "business_idx"], "left").select(
+        *_PARAMS, F.array_union(fixed, F.coalesce("_used", F.array().cast("array<int>"))).alias("turns"), F.lit(-1).alias("turn"))
 
 
 def train_epoch(params: DataFrame, cells: str, head: Head, blocks: int, batch_size: int, width: int,
                 learning_rate: float = LEARNING_RATE, share: int = SHARE_EXAMPLES) -> tuple[DataFrame, Head, str]:
     """One pass over the examples that ``write_cells`` wrote; returns parameters, head and the table's path.
 
-    Every round writes the parameters and removes the table of the round before.
+    The tables of the rounds before the last are removed at the end.
     """
     spark = params.sparkSession
     examples = spark.read.parquet(cells)
     sizes = {tuple(r)[:2]: r["count"] for r in examples.groupBy("_round", "_cell").count().collect()}  # at most P * P rows
-    path = ""
+    shares = [[-(-sizes.get((turn, cell), 1) // share) for cell in range(blocks)] for turn in range(blocks)]
+    batch = max(1, batch_size // blocks)
+    coming, paths, done = _with_turns(params, examples, shares), [], []
     for turn in range(blocks):
-        shares = [-(-sizes.get((turn, cell), 1) // share) for cell in range(blocks)]
-        of_cell = F.array(*map(F.lit, shares))
+        of_cell = F.array(*map(F.lit, shares[turn]))
         cell = F.pmod(F.when(F.col("side") == "input", F.col("business_idx")).otherwise(F.col("business_idx") - turn),
                       F.lit(blocks)).cast("int")
-        copies = params.select(*_PARAMS, cell.alias("_block")).withColumn(
+        if paths:
+            coming = spark.read.schema(_WRITTEN).parquet(*paths).where(F.col("next") == turn)
+        copies = coming.select(*_PARAMS, "turns", "turn", cell.alias("_block")).withColumn(
             "_share", F.explode(F.sequence(F.lit(0), F.get(of_cell, F.col("_block")) - 1)))
         own = examples.where(F.col("_round") == turn).withColumn(
             "_part", F.pmod(F.xxhash64("user_id"), F.get(of_cell, F.col("_cell").cast("int"))).cast("int"))
 
-        def train(block: pa.Table, part: pa.Table) -> pa.Table:
-            return train_cell(block, part, head, max(1, batch_size // blocks), learning_rate)
-
-        trained = (copies.groupBy("_block", "_share")
-                   .cogroup(own.withColumn("_cell", F.col("_cell").cast("int")).groupBy("_cell", "_part"))
-                   .applyInArrow(train, _SCHEMA))
-        raw = scratch_path(spark, "trained")
-        table = write_scratch(trained, raw)
+        def train(key: tuple, block: pa.Table, part: pa.Table) -> pa.Table:
+            at = key[0].as_py()
+            past = [d[at] for d in done], [d[(at + turn - i) % blocks] for i, d in enumerate(done)]
+            return train_cell(block, part, head, batch, learning_rate, past)
+
+        # a given number, since adaptive execution would train these few rows in one task
+        tasks = min(sum(shares[turn]), spark.sparkContext.defaultParallelism)
+        own = own.withColumn("_cell", F.col("_cell").cast("int")).repartition(tasks, "_cell", "_part")
+        trained = (copies.repartition(tasks, "_block", "_share").groupBy("_block", "_share")
+                   .cogroup(own.groupBy("_cell", "_part"))
+                   .applyInArrow(train, _SCHEMA)
+                   .withColumns({"turn": F.lit(turn), "next": F.array_min(F.filter("turns", lambda t: t > turn))}))
+        path = scratch_path(spark, "trained")
+        table = write_scratch(trained.sortWithinPartitions("next"), path)
+        updates = [-(-sizes.get((turn, cell), 0) // batch) for cell in range(blocks)]
+        done = [*done, [(n, _step_size(head.t + n, learning_rate) if n else 0.0) for n in updates]]
         head = _merge_heads(table.where("side = 'head'").collect(), head)
-        rows, last, path = table.where("side != 'head'"), path, raw
-        if max(shares) > 1:
-            path = scratch_path(spark, "trained")
+        rows = table.where("side != 'head'")
+        if max(shares[turn]) > 1:
+            raw, path = path, scratch_path(spark, "trained")
             rows = write_scratch(_averaged(rows, width), path)
             drop_scratch(spark, raw)
-        if last:
-            drop_scratch(spark, last)
-        params = rows.select(*_PARAMS)
-    return params, head, path
+        paths.append(path)
+    for old in paths[:-1]:
+        drop_scratch(spark, old)
+    return rows.select(*_PARAMS), head, path

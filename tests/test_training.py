@@ -71,6 +71,19 @@ def test_shares_of_a_large_cell_are_averaged(planted):
     assert merged.t < head.t + planted.split.batches("train", 100)  # shares of a cell ran side by side
 
 
+def test_an_epoch_writes_vectors_only_where_examples_need_them(planted, monkeypatch):
+    written, write = [], T.K.write_scratch
+    monkeypatch.setattr(T.K, "write_scratch", lambda df, path, **o: written.append(write(df, path, **o)) or written[-1])
+    monkeypatch.setattr(T.K, "drop_scratch", lambda spark, path: None)
+    params, head = T.fresh_model(planted, 5, 42)
+    examples = T.examples(planted).where("split = 'train' and batch_id = 0")
+    cells = T.K.write_cells(examples, 10)
+    trained, _, _ = T.K.train_epoch(params, cells, head, 10, 100, 5)
+    assert trained.count() == 2 * planted.items.size
+    moved = sum(table.where("side != 'head'").count() for table in written[1:])
+    assert moved <= 2 * trained.count() + 2 * examples.count()  # not ten times all vectors
+
+
 def test_resume_continues_after_last_saved_epoch(planted, workdir):
     state = os.path.join(workdir, "state")
     params, head = T.fresh_model(planted, 5, 7)
