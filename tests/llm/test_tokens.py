@@ -72,6 +72,17 @@ def test_alignment_equals_comparing_byte_ranges_of_whole_texts(spark):
     assert token_alignment.count_links(token_alignment.align(table.limit(0), token_alignment.load_models(spark))).count() == 0
 
 
+def test_faster_coder_reads_special_names_as_text():
+    first, _ = library_files()
+    library = Tokenizer.from_file(first)
+    with open(first, encoding="utf-8") as file:
+        coder = packing.Encoder(file.read())
+    for special in (True, False):
+        library.encode_special_tokens = not special
+        for text in filter(None, TEXTS):
+            assert coder.encode(text, special).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_hold_every_token_in_gapless_sequences(spark):
     texts = [*TEXTS, " " * 300_000]
     table = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)] * 2, "doc_id int, text string, length int")
