@@ -302,3 +302,18 @@ def test_toxicity_learns_from_every_labelled_row(spark):
     network = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
     found = toxicity.score(docs, network).groupBy("toxic", (F.col("toxicity") >= 0.5).alias("said")).count().collect()
     assert {tuple(r) for r in found} == {(0, False, 6000), (1, True, 1000)}
+
+
+def test_toxicity_moves_only_labelled_texts(spark):
+    # made-up texts, one in a hundred with a label
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    known = docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("_id"), F.lit(1).alias("_label"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labelled = toxicity._labelled(docs, known, "doc_id", "text")
+        plan = labelled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert labelled.count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
