@@ -285,6 +285,22 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     assert hashlib.sha256(kept.first()["tokens"]).hexdigest()
 
 
+def test_texts_that_share_only_a_line_are_not_compared_one_by_one(monkeypatch):
+    rng, middle = np.random.default_rng(3), repeated_passages.AROUND
+    around = rng.integers(1000, 1 << 31, (600, 2 * middle), np.int32)  # made-up n-grams
+    around[:, middle - 12:middle + 13] = np.arange(1, 26)  # the line
+    around[400:, middle - 30:middle - 12] = np.arange(100, 118)  # the rest of a longer passage
+    around[:400, 0] = around[np.arange(400) ^ 1, 1]  # each of the others has one more n-gram in common with its neighbour
+    seen, look = [], repeated_passages.long_enough
+    monkeypatch.setattr(repeated_passages, "long_enough", lambda hits, *more: seen.append(len(hits)) or look(hits, *more))
+    found, start, end, first = repeated_passages.similar_places(
+        np.zeros(600, int), np.arange(600), np.zeros(600, bool), around, (80, 100))
+    assert found.tolist() == list(range(400, 600)) and set(first.tolist()) == {400}
+    assert (start == middle - 30).all() and (end == middle + 13).all()
+    assert sum(seen) < 5_000
+    assert not len(repeated_passages.similar_places(np.zeros(1, int), np.zeros(1, int), np.zeros(1, bool), around[:1], (80, 100))[0])
+
+
 def test_repeated_ids_with_texts_of_different_length_hold_their_passages(spark):
     passage = sentence(0, 90)
     rows = [(1, sentence(1000, 400) + " " + passage), (1, "short text of the same id " + sentence(5000, 40)), (1, ""),
