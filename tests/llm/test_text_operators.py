@@ -2,11 +2,13 @@
 
 import hashlib
 import os
+import pickle
 import re
 import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -320,6 +322,14 @@ def test_toxicity_learns_from_every_labelled_row(spark):
     assert {tuple(r) for r in found} == {(0, False, 6000), (1, True, 1000)}
 
 
+def test_toxicity_holds_few_bytes_a_word():
+    texts = [sentence(i, 400) for i in range(50)]
+    batch = pa.RecordBatch.from_pydict({"_text": texts, "_label": [0] * 50})
+    (rows, labels), = toxicity._chunks(iter([batch]), 100)
+    assert len(rows) == len(labels) == 50
+    assert len(pickle.dumps(rows)) < 8 * 400 * 50
+
+
 def test_toxicity_moves_only_labelled_texts(spark):
     # made-up texts, one in a hundred with a label
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
