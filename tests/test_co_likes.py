@@ -10,6 +10,7 @@ import pytest
 
 from likewise.jobs import common
 from likewise.jobs import neighbors as J
+from likewise.operators import co_likes
 from likewise.operators.co_likes import co_liked_neighbors
 from likewise.plans.etl import run_etl
 from likewise.plans.publish import train_published
@@ -41,6 +42,22 @@ def test_a_user_who_likes_everything_is_cut_into_blocks(spark):
         assert sorted(got) == sorted(expected)
 
 
+def test_one_large_basket_is_counted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(co_likes, "TASK_PAIRS", 50)
+    # made-up likes: one user with 60 businesses, which make 1,770 pairs; null ids and lonely businesses stay out
+    edges = [("all", f"b{i:02d}") for i in range(60)] + [("one", "b00"), ("one", "b59"), ("lonely", "x"), (None, "b01"), ("one", None)]
+    found = co_liked_neighbors(spark.createDataFrame(edges, "user_id string, business_id string"), k=2)
+    assert found._jdf.queryExecution().executedPlan().toString().count(", 36), REPARTITION_BY_NUM") == 2
+    rows = {(r.business_id, r["rank"]): (r.neighbor_id, r.shared) for r in found.collect()}
+    assert len(rows) == 120 and rows["b00", 1] == ("b59", 2) and rows["b59", 1] == ("b00", 2)
+    assert rows["b00", 2] == ("b01", 1) and rows["b01", 1] == ("b02", 1)
+
+
+def test_no_likes_give_no_neighbours(spark):
+    edges = spark.createDataFrame([(None, "b00"), ("one", None)], "user_id string, business_id string")
+    assert co_liked_neighbors(edges).collect() == []
+
+
 def test_training_reads_one_publication_and_writes_its_artifacts(spark, sf001, workdir):
     store, out = os.path.join(workdir, "store"), os.path.join(workdir, "out")
     result = run_etl(common.reviews(spark, sf001), store_root=store)
