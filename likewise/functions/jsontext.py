@@ -24,13 +24,15 @@ STRICT_JSON = {
     "mode": "PERMISSIVE",
 }
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 #: Text and signs up to a number outside strings, then the number if it has a fraction or an exponent.
 _FRACTION = r'\G((?:[^"0-9-]++|-?[0-9]++(?![.eE])|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9]++[.eE][0-9.eE+-]*+)'
 
 
 def trimmed(text) -> Column:
     """Strip surrounding white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+    return F.btrim(_c(text), F.lit(WHITE_SPACE))
 
 
 def is_json_object(text) -> Column:

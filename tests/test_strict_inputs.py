@@ -2,7 +2,7 @@
 
 import pytest
 
-from likewise.functions.jsontext import is_json_object
+from likewise.functions.jsontext import is_json_object, trimmed
 from likewise.sources.jdbc import key_expression, split_predicates
 
 
@@ -15,6 +15,15 @@ def test_only_one_whole_object_counts(spark):
     assert [(r.text, r.ok) for r in shown] == [(r.text, r.expected) for r in shown]
 
 
+def test_only_ascii_white_space_is_trimmed_and_without_a_regular_expression(spark):
+    ends = " \t\n\x0b\f\r"
+    expected = {f"{ends}a b{ends}": "a b", ends: "", "": "", None: None, "\u00a0a\u3000 ": "\u00a0a\u3000", "é\n": "é", " 🙂": "🙂"}
+    rows = spark.createDataFrame(list(expected.items()), "text string, expected string")
+    shown = rows.select("text", "expected", trimmed("text").alias("got"))
+    assert [(r.text, r.got) for r in shown.collect()] == list(expected.items())
+    assert "regexp" not in shown._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("url", ["jdbc:mysql://h/db", "jdbc:mariadb://h/db"])
 def test_ranges_compare_bytes_where_text_ignores_case(url):
     predicates = split_predicates(key_expression(url, "user_id"))
