@@ -42,8 +42,7 @@ def current_baskets(spark: SparkSession, out_dir: str,
                     activity_threshold: int = ACTIVITY_THRESHOLD) -> DataFrame:
     """Latest basket per user across batches, kept when its count passes the threshold."""
     updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = (updates.dropDuplicates(["batch", "user_id"])
-              .groupBy("user_id").agg(F.max(F.struct("batch", "length", "business_ids_list")).alias("_l")))
+    latest = updates.groupBy("user_id").agg(F.max(F.struct("batch", "length", "business_ids_list")).alias("_l"))
     return (latest.select("user_id", F.col("_l.length").alias("length"),
                           F.col("_l.business_ids_list").alias("business_ids_list"))
             .where(F.col("length") > activity_threshold))

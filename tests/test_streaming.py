@@ -107,6 +107,18 @@ def test_basket_stream_equals_batch_baskets(spark, workdir):
     assert {g[0] for g in got} == {"ua", None, "uc"}
 
 
+def test_a_replayed_batch_counts_once_with_one_shuffle(spark, workdir):
+    # made-up updates: the second batch was written twice, before and after a restart
+    new = [("ua", 7, ["b1", "b2"]), (None, 6, ["b1"])]
+    for folder, rows in {"batch=9/attempt=a": [("ua", 6, ["b1"]), ("ub", 8, []), ("uc", 5, ["b1"])],
+                         "batch=10/attempt=b": new, "batch=10/attempt=c": new}.items():
+        table = spark.createDataFrame(rows, "user_id string, length long, business_ids_list array<string>")
+        table.write.parquet(os.path.join(workdir, "updates", folder))
+    found = current_baskets(spark, workdir)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([*new, ("ub", 8, [])], key=str)
+
+
 def test_a_late_repeat_is_not_answered_and_a_broken_body_keeps_its_id_free(spark, workdir):
     at = dt.datetime(2022, 5, 1)
     # made-up requests: id 1 comes again twice, id 2 first arrives cut off, id 3 never arrives whole
