op9_secret_scan: look only for hexadecimal runs that are long enough

Symptom: Searching texts for secrets spends most of its CPU on the rule for long hexadecimal strings.
Evidence: On 15,000 texts the search took 8.2 s, 4.8 of them in this expression alone. It matched the letters a to f in ordinary words, and Python dropped every match under 24 characters.
Fix: The expression itself asks for 24 characters. It finds the same secrets.
Effect: at 0.6 GB of input CPU 297 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1894 -> 714 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 51 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 191 -> 140 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -47,7 +47,7 @@ BASE_RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          group=2, least=6, any_case=True),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
-    Rule("hex", r"[0-9a-f]+", least=24),
+    Rule("hex", r"[0-9a-f]{24}[0-9a-f]*"),  # most words hold some of these letters, so the length is part of the expression
 )
 _KEY_NAME = r"(?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
 #: What may stand between the lines of a key: white space, quotes and comment signs, or written-out line ends.

@@ -68,6 +68,15 @@ def test_bpe_equals_the_tokenizers_library(spark):
         assert row.decoded == (texts[row.doc_id] or "")
 
 
+def test_hexadecimal_secrets_are_whole_long_runs_and_short_ones_are_no_matches():
+    rule = next(r for r in secrets.RULES if r.kind == "hex")
+    assert not rule.regex.search("a faded decade of cafe beef " + "0123456789abcdef" + "abcdef0" + "G")
+    # made-up runs of 22 to 60 letters, some with a neighbour that ends them
+    text = "é ".join("0a1b2c3d4e5f" * 5 + sign for sign in " Ag-") + " ".join("fedcba9876543210ab" + "0" * n for n in range(4, 9))
+    runs = [m.span() for m in re.finditer("[0-9a-f]+", text) if m.end() - m.start() >= 24]
+    assert len(runs) == 7 and secrets.scan_rows([b"", text.encode()], (rule,)) == [[], [("hex", *r) for r in runs]]
+
+
 def test_secrets_equal_plain_expressions(spark):
     # made-up credentials
     texts = [None, "", "Password = 'abc12' token:abcdef12 API_KEY=\"Zz/+=.-9\"", "AKIA" + "Q" * 16 + " AKIA" + "Q" * 15,
